@@ -52,7 +52,7 @@ def export_time_date(time_text: str | Column) -> Column:
     """
     squeezed = F.regexp_replace(F.trim(col(time_text)), r"\s+", " ")
     prefix = F.regexp_extract(squeezed, r"^([A-Za-z]{3} \d{1,2} \d{4})", 1)
-    return F.try_to_date(F.when(prefix != "", prefix), F.lit("MMM d yyyy"))
+    return F.try_to_date(F.when(prefix != "", prefix), "MMM d yyyy")
 
 
 def export_file_date(file_name: str | Column) -> Column:
@@ -63,7 +63,7 @@ def export_file_date(file_name: str | Column) -> Column:
     """
     base = F.element_at(F.split(col(file_name), "/"), -1)
     digits = F.regexp_replace(F.regexp_extract(base, r"^(\d{4}-\d{2}-?\d{2})", 1), "-", "")
-    return F.try_to_date(F.when(F.length(digits) == 8, digits), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.when(F.length(digits) == 8, digits), "yyyyMMdd")
 
 
 def total_traffic(downlink: str | Column = "downlink", uplink: str | Column = "uplink") -> Column:

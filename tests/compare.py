@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -28,6 +29,8 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
