@@ -61,7 +61,7 @@ def rows_of_pandas(pdf, columns):
     for rec in pdf[list(columns)].itertuples(index=False):
         vals = []
         for v in rec:
-            if v is pd.NaT:
+            if v is pd.NaT or v is pd.NA:
                 v = None
             elif isinstance(v, float) and math.isnan(v):
                 v = None
