@@ -19,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellc
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,17 +32,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellc
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the cluster; ``fallback`` is used (and set) only when unset."""
+    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
+
+    ``fallback`` is used, and set, only when the session names none; without one, a folder under
+    the session's warehouse directory is used.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if configured:
         path = configured
-    elif fallback:
-        path = fallback
-        spark.conf.set("spark.checkpoint.dir", path)
     else:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+        # Unset: the caller's folder, else a folder beside the session's tables (the warehouse
+        # directory, which is shared storage on a cluster).
+        path = fallback or os.path.join(
+            spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse"), "_cellcast_checkpoints"
+        )
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
