@@ -171,6 +171,16 @@ def build_training_windows(spark: SparkSession, root: str, L: int = 60, H: int =
     )
 
 
+def write_training_windows(spark: SparkSession, root: str, out: str, L: int = 60, H: int = 180) -> None:
+    """Write the 4G training windows as Parquet partitioned by location group.
+
+    Rows are sorted by group inside each task first, so a task keeps one output file open at a
+    time instead of one per group.
+    """
+    windows = build_training_windows(spark, root, L, H)
+    windows.sortWithinPartitions("group_key").write.mode("overwrite").partitionBy("group_key").parquet(out)
+
+
 def holdout_split(spark: SparkSession, root: str, L: int = 60, H: int = 180) -> DataFrame:
     rows = feature_table_5g(spark, root, n=1000)
     return win.split_windows(rows, L, H, validate=False)

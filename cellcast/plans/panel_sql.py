@@ -352,3 +352,43 @@ SELECT r.group_key, r.cell_id, CAST(r.r - (r.t - 180) AS INTEGER) AS step, r.ds,
 FROM r JOIN p USING (cell_id)
 WHERE r.t >= 240 AND r.r >= r.t - 180
 """
+
+TRAINING_WINDOWS = f"""
+WITH f AS ({FEATURE_TABLE_4G}),
+s AS ({MINMAX_SCALER}),
+g AS (
+  SELECT group_key,
+         max(CASE WHEN feature = 'other_traffic' THEN lo END) AS lo_ot, max(CASE WHEN feature = 'other_traffic' THEN hi END) AS hi_ot,
+         max(CASE WHEN feature = 'active_cases' THEN lo END) AS lo_ac, max(CASE WHEN feature = 'active_cases' THEN hi END) AS hi_ac,
+         max(CASE WHEN feature = 'temp_max' THEN lo END) AS lo_tx, max(CASE WHEN feature = 'temp_max' THEN hi END) AS hi_tx,
+         max(CASE WHEN feature = 'temp_min' THEN lo END) AS lo_tn, max(CASE WHEN feature = 'temp_min' THEN hi END) AS hi_tn
+  FROM s GROUP BY 1
+),
+x AS (
+  SELECT f.*,
+    CASE WHEN hi_ot = lo_ot THEN other_traffic - lo_ot ELSE (other_traffic - lo_ot) / (hi_ot - lo_ot) END AS s_ot,
+    CASE WHEN hi_ac = lo_ac THEN active_cases - lo_ac ELSE (active_cases - lo_ac) / (hi_ac - lo_ac) END AS s_ac,
+    CASE WHEN hi_tx = lo_tx THEN temp_max - lo_tx ELSE (temp_max - lo_tx) / (hi_tx - lo_tx) END AS s_tx,
+    CASE WHEN hi_tn = lo_tn THEN temp_min - lo_tn ELSE (temp_min - lo_tn) / (hi_tn - lo_tn) END AS s_tn
+  FROM f LEFT JOIN g USING (group_key)
+),
+r AS (
+  SELECT cell_id, group_key, ds,
+         row_number() OVER w - 1 AS r,
+         count(*) OVER (PARTITION BY cell_id) AS t,
+         flatten(list([CAST(s_ot AS DOUBLE), s_ac, s_tx, s_tn, is_cloudy, is_sunny, is_rain, is_snow,
+                       year, month, day, dayofweek, dayofyear, is_workday, is_holiday, traffic])
+                 OVER (w ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)) AS past,
+         list(traffic) OVER (w ROWS BETWEEN 1 FOLLOWING AND 180 FOLLOWING) AS target,
+         flatten(list([year, month, day, dayofweek, dayofyear, is_workday, is_holiday])
+                 OVER (w ROWS BETWEEN 1 FOLLOWING AND 180 FOLLOWING)) AS future
+  FROM x
+  WINDOW w AS (PARTITION BY cell_id ORDER BY ds)
+)
+SELECT cell_id, group_key, CAST(r - 59 AS INTEGER) AS window_index, ds AS origin, past, target, future,
+       (r - 59) < t - 60 - 360 + 1 AS is_train,
+       (t - 60 - 360 + 1 >= 1 AND (r - 59) = floor(0.8 * (t - 60 - 360 + 1))) AS is_val,
+       (r - 59) = t - 240 AS is_test,
+       (r - 59) = 0 AS is_first
+FROM r WHERE r - 59 >= 0 AND r + 180 <= t - 1
+"""

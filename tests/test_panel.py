@@ -27,6 +27,7 @@ CASES = [
     ("build_feature_table_5g", sql.FEATURE_TABLE_5G),
     ("fit_minmax_scaler", sql.MINMAX_SCALER),
     ("calendar_profile", sql.CALENDAR_PROFILE),
+    ("build_training_windows", sql.TRAINING_WINDOWS),
     ("holdout_split", sql.HOLDOUT_SPLIT),
     ("validation_split", sql.VALIDATION_SPLIT),
     ("overlap_windows", sql.OVERLAP_WINDOWS),
@@ -49,3 +50,14 @@ ODD_CASES = [c for c in CASES if c[0] in ODD]
 @pytest.mark.parametrize("name,statement", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd, name, statement):
     assert_same(getattr(plans, name)(spark, odd), odd, statement)
+
+
+def test_window_table_is_partitioned_by_group(spark, sf001, scratch):
+    import os
+
+    out = os.path.join(scratch, "windows")
+    plans.write_training_windows(spark, sf001, out)
+    folders = [d for d in os.listdir(out) if d.startswith("group_key=")]
+    stored = spark.read.parquet(out)
+    assert len(folders) == stored.select("group_key").distinct().count() > 0
+    assert stored.count() == plans.build_training_windows(spark, sf001).count()
