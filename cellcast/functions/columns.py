@@ -50,9 +50,13 @@ def export_time_date(time_text: str | Column) -> Column:
     Runs of blanks count as one; only the ``month day year`` prefix is parsed (the time part,
     including its 12-hour clock, is ignored).  Text without such a prefix gives null.
     """
-    squeezed = F.regexp_replace(F.trim(col(time_text)), r"\s+", " ")
+    text = col(time_text)
+    # Fast path for the usual fixed-width text (``Jul  1 2021`` or ``Jul 12 2021`` first): no
+    # regular expression; it only yields a date where the general rule gives the same one.
+    fast = F.try_to_date(F.replace(F.substring(text, 1, 11), F.lit("  "), F.lit(" ")), "MMM d yyyy")
+    squeezed = F.regexp_replace(F.trim(text), r"\s+", " ")
     prefix = F.regexp_extract(squeezed, r"^([A-Za-z]{3} \d{1,2} \d{4})", 1)
-    return F.try_to_date(F.when(prefix != "", prefix), "MMM d yyyy")
+    return F.coalesce(fast, F.try_to_date(F.when(prefix != "", prefix), "MMM d yyyy"))
 
 
 def export_file_date(file_name: str | Column) -> Column:

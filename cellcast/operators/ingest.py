@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcast.session import reliable_checkpoint
 from cellcast.functions.columns import (
     clean_cell_id,
     export_file_date,
@@ -122,8 +123,12 @@ def traffic_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def daily_traffic(readings: DataFrame) -> DataFrame:
-    """Raw export rows of both networks to one value per tracked cell and day."""
-    return traffic_from_daily(daily_cell_values(accepted_rows(readings)))
+    """Raw export rows of both networks to one value per tracked cell and day.
+
+    The cell-day values are read three times (rows, valid days per cell, days per network), so
+    they are checkpointed once: the raw rows are scanned and parsed a single time.
+    """
+    return traffic_from_daily(reliable_checkpoint(daily_cell_values(accepted_rows(readings))))
 
 
 def complete_cells(readings: DataFrame, previous: DataFrame | None = None) -> DataFrame:
