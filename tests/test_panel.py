@@ -40,11 +40,8 @@ def test_matches_sql(spark, sf001, name, statement):
     assert_same(getattr(plans, name)(spark, sf001), sf001, statement)
 
 
-ODD = ["ingest_daily_traffic", "rejected_export_rows", "build_complete_cell_list", "skipped_late_files",
-       "new_export_dates", "classify_weather_text", "daily_covariates", "build_calendar"]
-
-
-ODD_CASES = [c for c in CASES if c[0] in ODD]
+# The odd folder holds nulls, repeated rows and repeated keys in every table.
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,statement", ODD_CASES, ids=[c[0] for c in ODD_CASES])
