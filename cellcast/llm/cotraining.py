@@ -12,14 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.llm.wordhash import pieces, word_hashes
 
 #: Bounds of the training sample: labelled and unlabelled documents read by the driver.
-LABELLED = 20_000
-UNLABELLED = 10_000
+LABELLED = 12_000
+UNLABELLED = 6_000
 
 ROUNDS = 3
 #: A pseudo-label needs this probability, and is one of so many of its class in a round.
@@ -89,23 +90,24 @@ def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 class QualityModel:
     """Both views, fitted and calibrated. ``parts`` are weights and vocabularies of fixed size."""
 
-    def __init__(self, sample: list) -> None:
-        """``sample`` rows: ``good`` (or null), ``words`` (distinct hashes), ``style``, ``lang``, ``source``, ``size``."""
-        good = np.array([np.nan if r["good"] is None else float(r["good"]) for r in sample])
+    def __init__(self, sample: pa.Table) -> None:
+        """``sample`` columns: ``good`` (or null), ``words`` (distinct hashes), ``style``, ``lang``, ``source``, ``size``."""
+        good = sample["good"].cast(pa.float64()).fill_null(np.nan).to_numpy()
         known = np.flatnonzero(~np.isnan(good))
         held = known[::4]  # for calibration
         fitted = np.setdiff1d(known, held)
         self.prior = (np.nansum(good) + 1) / (len(known) + 2)
-        self.words = self._telling_words([r["words"] for r in sample], good, fitted)
-        self.values = {c: self._frequent([r[c] for r in sample]) for c in ("lang", "source")}
-        style = np.array([r["style"] for r in sample]).reshape(-1, _STYLE)
+        words = sample["words"].combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())]).astype(np.int64)
+        words = words.flatten().to_numpy()
+        self.words = self._telling_words(words, bounds, good, fitted)
+        lang, source = (sample[c].to_pylist() for c in ("lang", "source"))
+        self.values = {"lang": self._frequent(lang), "source": self._frequent(source)}
+        style = sample["style"].combine_chunks().flatten().to_numpy().reshape(-1, _STYLE)
         self.center, self.spread = (style.mean(axis=0), style.std(axis=0) + 1e-6) if len(style) else (np.zeros(_STYLE), np.ones(_STYLE))
-        there = np.zeros((len(sample), len(self.words)))
-        for n, r in enumerate(sample):
-            there[n, np.flatnonzero(np.isin(self.words, np.array(r["words"], dtype=np.int64), assume_unique=True))] = 1
         views = [
-            self.text_view(style, there),
-            self.metadata_view([r["lang"] for r in sample], [r["source"] for r in sample], np.array([r["size"] for r in sample], dtype=float)),
+            self.text_view(style, self.presence(words, bounds)),
+            self.metadata_view(lang, source, sample["size"].to_numpy()),
         ]
         labels = [good.copy(), good.copy()]
         for view in labels:
@@ -126,16 +128,18 @@ class QualityModel:
         self.scales = [fit_logistic(_logit(x, w)[rows, None], good[rows]) for x, w in zip(views, self.weights, strict=True)]
 
     @staticmethod
-    def _telling_words(words: list, good: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _telling_words(words: np.ndarray, bounds: np.ndarray, good: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Hashes of the words whose document share differs most between the classes."""
-        sides = [[np.array(words[r], dtype=np.int64) for r in rows if good[r] == side] for side in (0, 1)]
-        if not all(sides):
+        side = np.full(len(good), -1.0)
+        side[rows] = good[rows]
+        sizes = np.array([(side == k).sum() for k in (0, 1)], dtype=float)
+        if not sizes.all():
             return np.zeros(0, dtype=np.int64)
-        (bad, n_bad), (fine, n_fine) = (np.unique(np.concatenate(x), return_counts=True) for x in sides)
+        of_word = np.repeat(side, np.diff(bounds))
+        (bad, n_bad), (fine, n_fine) = (np.unique(words[of_word == k], return_counts=True) for k in (0, 1))
         every = np.union1d(bad, fine)
         counts = np.zeros((2, len(every)))
         counts[0, np.searchsorted(every, bad)], counts[1, np.searchsorted(every, fine)] = n_bad, n_fine
-        sizes = np.array([len(x) for x in sides], dtype=float)
         share = counts.sum(axis=0) / sizes.sum()
         spread = np.sqrt(share * (1 - share) * (1 / sizes).sum()) + 1e-9
         score = np.abs(counts[0] / sizes[0] - counts[1] / sizes[1]) / spread * (counts.sum(axis=0) >= WORD_DOCUMENTS)
@@ -146,6 +150,15 @@ class QualityModel:
         found, counts = np.unique([v or "" for v in values], return_counts=True) if values else ([], [])
         return [found[k] for k in np.argsort(-np.array(counts), kind="stable")[:VALUES]]
 
+    def presence(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which of the model's words stand in each text (texts x words)."""
+        there = np.zeros((len(bounds) - 1, len(self.words)))
+        if len(self.words) and len(words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            found = np.flatnonzero(self.words[at] == words)
+            there[np.searchsorted(bounds, found, side="right") - 1, at[found]] = 1
+        return there
+
     def text_view(self, style: np.ndarray, there: np.ndarray) -> np.ndarray:
         return np.column_stack([np.clip((style - self.center) / self.spread, -8, 8), there])
 
@@ -158,13 +171,7 @@ class QualityModel:
         """Probability that each document is good."""
         parts = []
         for style, words, bounds in described(batch["text"]):
-            there = np.zeros((len(style), len(self.words)))
-            if len(self.words) and len(words):
-                words = words.view(np.int64)
-                at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-                found = np.flatnonzero(self.words[at] == words)
-                there[np.searchsorted(bounds, found, side="right") - 1, at[found]] = 1
-            parts.append(self.text_view(style, there))
+            parts.append(self.text_view(style, self.presence(words.view(np.int64), bounds)))
         text = np.concatenate(parts)
         size = np.expm1(text[:, 6] * self.spread[6] + self.center[6])
         metadata = self.metadata_view(batch["lang"].to_pylist(), batch["source"].to_pylist(), size)
@@ -206,7 +213,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, un
         .select("good", "text", "lang", "source")
         .mapInArrow(_described_rows, "good int, words array<long>, style array<double>, lang string, source string, size double")
     )
-    return QualityModel(rows.collect())
+    return QualityModel(rows.toArrow())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
