@@ -16,8 +16,6 @@ from cellcast.operators.ranking import rank_within_groups
 # Categorical attributes that are one-hot encoded (location columns and ids are not).
 ENCODED_ATTRIBUTES = ("network", "vendor", "band", "cover_type")
 
-# Largest one-hot vocabulary the encoder accepts: its levels travel to the driver.
-MAX_VOCABULARY = 10_000
 
 SITE_COLUMNS = (
     "cell_id", "network", "city", "district", "scene", "vendor", "band", "cover_type",
@@ -121,56 +119,28 @@ def paired_cell_traffic(traffic: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def attribute_levels(sites: DataFrame, attributes=ENCODED_ATTRIBUTES) -> list[tuple[str, str]]:
-    """The encoded levels ``(attribute, level)``: distinct non-null values of each attribute in
-    code point order, the first level of each dropped.  The vocabulary is bounded metadata and is
-    checked before it is brought to the driver."""
-    stacked = sites.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("level")) for a in attributes])
-        ).alias("kv")
-    ).select("kv.attribute", "kv.level").where(F.col("level").isNotNull()).distinct()
-    size = stacked.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"one-hot vocabulary of {size} levels exceeds {MAX_VOCABULARY}")
-    rows = stacked.collect()
-    levels: list[tuple[str, str]] = []
-    for a in attributes:
-        vals = sorted(r["level"] for r in rows if r["attribute"] == a)
-        levels.extend((a, v) for v in vals[1:])
-    return levels
-
-
 def encode_cell_attributes(sites: DataFrame, attributes=ENCODED_ATTRIBUTES) -> DataFrame:
     """Long one-hot table: ``cell_id, attribute, level, indicator`` for every encoded level.
 
-    One aggregation per cell computes all indicators (1 if any listing has the level); they are
-    then unpivoted.  No join with the vocabulary is needed: the levels are literals.
+    An attribute's levels are its distinct non-null values in code point order, without the first.
+    The indicator is 1 if any listing of the cell has the level. Levels are a table, joined by
+    attribute, so there may be any number of them.
     """
-    levels = attribute_levels(sites, attributes)
-    dim = sites.select(clean_cell_id("cgi").alias("cell_id"), *attributes).where(F.col("cell_id").isNotNull())
-    if not levels:
-        return dim.select(
-            "cell_id", F.lit(None).cast("string").alias("attribute"),
-            F.lit(None).cast("string").alias("level"), F.lit(0).alias("indicator"),
-        ).limit(0)
-    aggs = [
-        F.max(F.when(F.col(a).cast("string") == lv, 1).otherwise(0)).alias(f"_i{k}")
-        for k, (a, lv) in enumerate(levels)
-    ]
-    wide = dim.groupBy("cell_id").agg(*aggs)
-    long = wide.select(
-        "cell_id",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("attribute"), F.lit(lv).alias("level"), F.col(f"_i{k}").alias("indicator"))
-                    for k, (a, lv) in enumerate(levels)
-                ]
-            )
-        ).alias("kv"),
+    values = sites.select(
+        clean_cell_id("cgi").alias("cell_id"),
+        F.inline(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("level")) for a in attributes])),
+    )
+    levels = values.where(F.col("level").isNotNull()).select("attribute", "level").distinct()
+    first = levels.groupBy("attribute").agg(F.min("level").alias("_first"))
+    encoded = levels.join(first, "attribute").where(F.col("level") != F.col("_first")).drop("_first")
+    listed = (
+        values.where(F.col("cell_id").isNotNull())
+        .groupBy("cell_id", "attribute")
+        .agg(F.collect_set("level").alias("_levels"))
+    )
+    return listed.join(encoded, "attribute").select(
+        "cell_id", "attribute", "level", F.array_contains("_levels", F.col("level")).cast("int").alias("indicator")
     )
-    return long.select("cell_id", "kv.attribute", "kv.level", F.col("kv.indicator").cast("int").alias("indicator"))
 
 
 def cell_batches(traffic: DataFrame, sites: DataFrame, size: int = 100) -> DataFrame:

@@ -32,11 +32,17 @@ def backfill(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[s
     )
 
 
-def daily_grid(keys: DataFrame, start: str, end_col: str | None = None, end: str | None = None) -> DataFrame:
-    """Each row of ``keys`` repeated for every day from ``start`` to its end (inclusive)."""
-    stop = F.col(end_col) if end_col else F.to_date(F.lit(end))
-    cols = [c for c in keys.columns if c != end_col]
-    return keys.select(*cols, F.explode(F.sequence(F.to_date(F.lit(start)), stop)).alias("ds"))
+def reported_span(start: str, end: str) -> list:
+    """Columns ``_start, _end``: the span from ``start`` to ``end``, widened to a series' reported days."""
+    return [
+        F.least(F.min("ds"), F.to_date(F.lit(start))).alias("_start"),
+        F.greatest(F.max("ds"), F.to_date(F.lit(end))).alias("_end"),
+    ]
+
+
+def daily_grid(keys: DataFrame) -> DataFrame:
+    """Each row of ``keys`` repeated for every day from its ``_start`` to its ``_end`` (inclusive)."""
+    return keys.withColumn("ds", F.explode(F.sequence("_start", "_end"))).drop("_start", "_end")
 
 
 def weather_by_city_day(weather: DataFrame) -> DataFrame:
@@ -59,24 +65,21 @@ def cases_by_day(cases: DataFrame, province: str) -> DataFrame:
 
 def filled_weather(weather: DataFrame, start: str = COVARIATE_START, end: str = COVARIATE_END,
                    columns: Sequence[str] = ("temp_max", "temp_min", "weather")) -> DataFrame:
-    """Weather per city on every day from ``start``, ``columns`` back-filled per city.
+    """Weather per city on every day, ``columns`` back-filled per city.
 
-    A city's grid runs to the later of ``end`` and its last reported day, so the fill can use
-    values reported after the published span.
+    A city's days run from ``start`` to ``end``, and beyond them as far as it has reports.
     """
     w = weather_by_city_day(weather)
-    keys = w.groupBy("city").agg(F.greatest(F.max("ds"), F.to_date(F.lit(end))).alias("_end"))
-    grid = daily_grid(keys, start, end_col="_end")
+    grid = daily_grid(w.groupBy("city").agg(*reported_span(start, end)))
     joined = grid.join(w, ["city", "ds"], "left")
     return backfill(joined, ["city"], "ds", list(columns))
 
 
 def filled_cases(cases: DataFrame, province: str = DEFAULT_PROVINCE, start: str = COVARIATE_START,
                  end: str = COVARIATE_END) -> DataFrame:
-    """The province's active cases on every day from ``start``, back-filled."""
+    """The province's active cases on every day of the same span, back-filled."""
     c = cases_by_day(cases, province)
-    span = c.agg(F.greatest(F.max("ds"), F.to_date(F.lit(end))).alias("_end"))
-    grid = daily_grid(span, start, end_col="_end")
+    grid = daily_grid(c.agg(*reported_span(start, end)))
     return backfill(grid.join(c, "ds", "left"), [], "ds", ["active_cases"])
 
 
@@ -85,10 +88,9 @@ def daily_covariates(weather: DataFrame, cases: DataFrame, province: str = DEFAU
     """Gap-filled weather per city and day with the province's gap-filled active cases."""
     w = filled_weather(weather, start, end)
     c = filled_cases(cases, province, start, end)
-    stop = F.to_date(F.lit(end))
     # The case series has one row per day of a bounded span: broadcast.
     return (
-        w.where(F.col("ds") <= stop)
+        w.where(F.col("ds").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
         .join(F.broadcast(c), "ds", "left")
         .select("city", "ds", "temp_max", "temp_min", "weather", "active_cases")
     )

@@ -18,6 +18,7 @@ from cellcast.functions.columns import NETWORK_4G, NETWORK_5G
 from cellcast.operators import calendar as cal
 from cellcast.operators import cells
 from cellcast.operators import covariates as cov
+from cellcast.operators.ranking import join_null_safe
 
 FEATURES_4G = (
     "other_traffic", "active_cases", "temp_max", "temp_min",
@@ -59,15 +60,13 @@ def feature_table_4g(
     )
     text = cov.weather_by_city_day(weather).select("city", "ds", "weather")
     cases_d = cov.filled_cases(cases, province)
-    calendar = cal.build_calendar(spark, holidays)
     enriched = (
         base.join(other, ["city", "ds"], "left")
         .join(temps, ["city", "ds"], "left")
         .join(text, ["city", "ds"], "left")
         .join(F.broadcast(cases_d), "ds", "left")
-        .join(F.broadcast(calendar), "ds", "inner")
     )
-    return enriched.select(
+    return cal.with_calendar(enriched, holidays).select(
         "cell_id", "group_key", "ds",
         F.coalesce(F.col("other_traffic"), F.lit(0.0)).alias("other_traffic"),
         F.col("active_cases").cast("long").alias("active_cases"),
@@ -95,13 +94,12 @@ def feature_table_5g(
     traffic: DataFrame,
     sites: DataFrame,
     holidays: DataFrame,
-    n: int = 200,
+    n: int | None = 200,
 ) -> DataFrame:
-    """5G cell-days of listed cells on the latest ``n - 1`` dates, with calendar features."""
+    """5G cell-days of listed cells on the latest ``n - 1`` dates (all if ``n`` is None), with calendar features."""
     base = listed_traffic(traffic, sites, NETWORK_5G)
-    recent = recent_dates(base, n)
-    calendar = cal.build_calendar(spark, holidays)
-    return recent.join(F.broadcast(calendar), "ds", "inner").select(
+    recent = base if n is None else recent_dates(base, n)
+    return cal.with_calendar(recent, holidays).select(
         "cell_id", "group_key", "ds", *cal.CALENDAR_FEATURES, "traffic"
     )
 
@@ -138,7 +136,7 @@ def apply_minmax(features: DataFrame, scaler: DataFrame, columns: Sequence[str]
         *[F.max(F.when(F.col("feature") == c, F.col("lo"))).alias(f"_lo_{c}") for c in columns],
         *[F.max(F.when(F.col("feature") == c, F.col("hi"))).alias(f"_hi_{c}") for c in columns],
     )
-    joined = features.join(wide, "group_key", "left")
+    joined = join_null_safe(features, wide, ["group_key"], "left")
     out = []
     for c in features.columns:
         if c in columns:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcast.session import reliable_checkpoint
+
 # monotonically_increasing_id keeps the partition index in the bits above this one.
 _PARTITION_SHIFT = 33
 
@@ -53,7 +55,9 @@ def rank_within_groups(
     order = _cols(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = _cols(group_cols) + order
-    ranged = (
+    # The range bounds come from a sample, so a second run could cut the rows elsewhere. The numbered
+    # rows are stored, and both the counts and the ranks are taken from that one numbering.
+    ranged = reliable_checkpoint(
         df.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_row_id", F.monotonically_increasing_id())

@@ -1,8 +1,7 @@
 """Jobs on the daily traffic panel: ingest, cell dimension, covariates, features and windows.
 
 Each job takes ``(spark, root)`` where ``root`` holds the input tables, and returns a DataFrame.
-The traffic table is derived from the raw export rows by the ingest rules every time; a
-deployment would read the stored table instead (see ``cellcast.sources.traffic_store``).
+The traffic table is derived from the raw export rows by the ingest rules every time.
 """
 
 from __future__ import annotations
@@ -17,12 +16,14 @@ from cellcast.operators import covariates as cov
 from cellcast.operators import features as feat
 from cellcast.operators import ingest
 from cellcast.operators import windows as win
+from cellcast.sources.export_files import export_readings
 from cellcast.sources.forecast_files import forecast_rows
 from cellcast.sources.tables import (
     CASE_DAILY,
     CELL_PAIRS,
     CELL_READINGS,
     CELL_SITES,
+    EXPORT_FILES,
     FORECAST_FILES,
     HOLIDAY_DAYS,
     WEATHER_DAILY,
@@ -41,6 +42,10 @@ def ingest_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     return traffic(spark, root)
 
 
+def load_export_files(spark: SparkSession, root: str) -> DataFrame:
+    return export_readings(read_table(spark, root, EXPORT_FILES))
+
+
 def rejected_export_rows(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_rows(read_table(spark, root, CELL_READINGS))
 
@@ -137,7 +142,7 @@ def feature_table_4g(spark: SparkSession, root: str, province: str = cov.DEFAULT
     )
 
 
-def feature_table_5g(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
+def feature_table_5g(spark: SparkSession, root: str, n: int | None = 200) -> DataFrame:
     return feat.feature_table_5g(
         spark, traffic(spark, root), sites(spark, root), read_table(spark, root, HOLIDAY_DAYS), n
     )
@@ -182,17 +187,17 @@ def write_training_windows(spark: SparkSession, root: str, out: str, L: int = 60
 
 
 def holdout_split(spark: SparkSession, root: str, L: int = 60, H: int = 180) -> DataFrame:
-    rows = feature_table_5g(spark, root, n=1000)
+    rows = feature_table_5g(spark, root, n=None)
     return win.split_windows(rows, L, H, validate=False)
 
 
 def validation_split(spark: SparkSession, root: str, L: int = 60, H: int = 180) -> DataFrame:
-    rows = feature_table_5g(spark, root, n=1000)
+    rows = feature_table_5g(spark, root, n=None)
     return win.split_windows(rows, L, H, validate=True).drop("target_start")
 
 
 def overlap_windows(spark: SparkSession, root: str, L: int = 60, H: int = 180, label_len: int = 0) -> DataFrame:
-    return win.overlap_windows(feature_table_5g(spark, root, n=1000), L, H, label_len)
+    return win.overlap_windows(feature_table_5g(spark, root, n=None), L, H, label_len)
 
 
 def naive_forecast_baseline(spark: SparkSession, root: str, L: int = 60, H: int = 180) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcast.operators.covariates import DEFAULT_PROVINCE
 from cellcast.sources import pages, sinks
-from cellcast.sources.tables import WEB_PAGES, read_table
+from cellcast.sources.tables import WEATHER_MONTH_PAGES, WEB_PAGES, read_table
 
 
 def refresh_weather_history(spark: SparkSession, root: str) -> DataFrame:
@@ -28,6 +28,10 @@ def refresh_case_series(spark: SparkSession, root: str, province: str = DEFAULT_
     return pages.case_series(read_table(spark, root, WEB_PAGES), province)
 
 
+def load_weather_months(spark: SparkSession, root: str) -> DataFrame:
+    return pages.weather_months(read_table(spark, root, WEATHER_MONTH_PAGES))
+
+
 def write_weather_table(spark: SparkSession, root: str, out: str) -> None:
     """Overwrite the weather table (CSV with header) parsed from the history pages."""
     sinks.export_csv(refresh_weather_history(spark, root), out)

@@ -34,8 +34,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellc
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    ``fallback`` is used, and set, only when the session names none; without one, a folder under
-    the session's warehouse directory is used.
+    ``fallback`` is used, and set, only when the session names none. Without one, a session on one
+    machine uses a folder under its warehouse directory; on a cluster that is an error, because
+    executors wouldn't see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
@@ -43,8 +44,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if configured:
         path = configured
     else:
-        # Unset: the caller's folder, else a folder beside the session's tables (the warehouse
-        # directory, which is shared storage on a cluster).
+        if fallback is None and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = fallback or os.path.join(
             spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse"), "_cellcast_checkpoints"
         )

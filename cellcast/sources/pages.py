@@ -51,7 +51,7 @@ def weather_history(pages: DataFrame) -> DataFrame:
     parsed = hist.select(
         city.alias("city"),
         ds.alias("ds"),
-        _cells(F.element_at(rows, 1)).alias("_head"),
+        _cells(F.try_element_at(rows, F.lit(1))).alias("_head"),
         _cells(F.try_element_at(rows, F.lit(2))).alias("_cond"),
         _cells(F.try_element_at(rows, F.lit(3))).alias("_temp"),
     )
@@ -159,15 +159,17 @@ def area_stats(pages: DataFrame) -> DataFrame:
 def case_series(pages: DataFrame, province: str) -> DataFrame:
     """A province's daily active cases, following its statistics link from the latest area page.
 
-    The link lookup reduces all area pages to one row, which then joins the page table on URL.
+    Only the latest area page counts: without the province there, there is no series. The link lookup
+    reduces all area pages to one row, which then joins the page table on URL.
     A date listed twice keeps its later entry.
     """
-    link = (
+    links = (
         area_stats(pages)
-        .where((F.col("level") == "province") & (F.col("province") == province))
-        .groupBy("province")
-        .agg(F.max_by("statistics_url", "page_date").alias("url"))
+        .where(F.col("level") == "province")
+        .groupBy("page_date")
+        .agg(F.max(F.when(F.col("province") == province, F.col("statistics_url"))).alias("url"))
     )
+    link = links.agg(F.max_by("url", "page_date").alias("url")).withColumn("province", F.lit(province))
     series = pages.join(link, "url", "inner")
     entries = series.select(
         "province",
@@ -179,3 +181,41 @@ def case_series(pages: DataFrame, province: str) -> DataFrame:
         F.col("e.currentConfirmedCount").alias("active_cases"),
     ).where(F.col("ds").isNotNull())
     return dated.groupBy("province", "ds").agg(F.max_by("active_cases", "_pos").alias("active_cases"))
+
+
+def weather_months(pages: DataFrame) -> DataFrame:
+    """Daily weather from monthly history pages, one row per line of a page's table.
+
+    Impossible dates, empty texts and missing temperatures are null; a page without a table has no rows.
+    """
+    table = F.regexp_extract("body", r"(?s)<table[^>]*>(.*?)</table>", 1)
+    rows = F.regexp_extract_all(table, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1)
+    cells = pages.select(
+        F.element_at(F.split("url", "/"), -2).alias("city"),
+        _cells(F.try_element_at(rows, F.lit(1))).alias("_head"),
+        F.explode(F.slice(rows, 2, F.greatest(F.size(rows), F.lit(1)))).alias("_row"),
+    ).withColumn("_row", _cells(F.col("_row")))
+
+    def under(heading: str) -> Column:
+        at = F.array_position("_head", heading).cast("int")
+        return F.trim(F.when(at > 0, F.try_element_at("_row", at)))
+
+    def degrees(side: str) -> Column:
+        return F.regexp_extract(side, r"(-?\d+)", 1).try_cast("int")
+
+    weather = under("天气状况")
+    heat = F.split(under("气温"), "/")
+    dated = cells.select(
+        "city",
+        F.try_to_date(F.regexp_replace(under("日期"), "[年月日]", ""), "yyyyMMdd").alias("ds"),
+        F.when(weather != "", weather).alias("weather"),
+        F.try_element_at(heat, F.lit(1)).alias("_high"),
+        F.try_element_at(heat, F.lit(2)).alias("_low"),
+    )
+    kind = F.lit("cloudy")
+    for name, sign in (("sunny", "晴"), ("snow", "雪"), ("rain", "雨")):
+        kind = F.when(F.contains("weather", F.lit(sign)), name).otherwise(kind)
+    return dated.select(
+        "city", "ds", "weather", F.when(F.col("weather").isNotNull(), kind).alias("weather_class"),
+        degrees("_high").alias("temp_max"), degrees("_low").alias("temp_min"),
+    )

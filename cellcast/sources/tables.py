@@ -19,18 +19,8 @@ HOLIDAY_DAYS = "holiday_days"
 WEATHER_DAILY = "weather_daily"
 CASE_DAILY = "case_daily"
 WEB_PAGES = "web_pages"
-
-TABLES = (
-    CELL_READINGS,
-    CELL_SITES,
-    CELL_PAIRS,
-    FORECAST_FILES,
-    HOLIDAY_DAYS,
-    WEATHER_DAILY,
-    CASE_DAILY,
-    WEB_PAGES,
-)
-
+EXPORT_FILES = "export_files"
+WEATHER_MONTH_PAGES = "weather_month_pages"
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -39,16 +29,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one input table of the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).cell_readings``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
