@@ -190,11 +190,15 @@ def weather_months(pages: DataFrame) -> DataFrame:
     """
     table = F.regexp_extract("body", r"(?s)<table[^>]*>(.*?)</table>", 1)
     rows = F.regexp_extract_all(table, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1)
+
+    def plain(row: Column) -> Column:
+        return F.transform(_cells(row), lambda cell: F.trim(F.regexp_replace(cell, "<[^>]*>", "")))
+
     cells = pages.select(
         F.element_at(F.split("url", "/"), -2).alias("city"),
-        _cells(F.try_element_at(rows, F.lit(1))).alias("_head"),
+        plain(F.try_element_at(rows, F.lit(1))).alias("_head"),
         F.explode(F.slice(rows, 2, F.greatest(F.size(rows), F.lit(1)))).alias("_row"),
-    ).withColumn("_row", _cells(F.col("_row")))
+    ).withColumn("_row", plain(F.col("_row")))
 
     def under(heading: str) -> Column:
         at = F.array_position("_head", heading).cast("int")
