@@ -78,6 +78,20 @@ def feature_table_4g(
     )
 
 
+def join_attributes(features: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Cell-day rows with ``attributes``: the indicators of the cell's encoded attributes.
+
+    Indicators are in the order of attribute and level, the same for all cells; ``encoded`` has one row
+    per cell and level (``cells.encode_cell_attributes``). Cells that it lacks get an empty array.
+    """
+    entry = F.struct("attribute", "level", "indicator")
+    per_cell = encoded.groupBy("cell_id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    values = F.transform("_entries", lambda e: e["indicator"])
+    return features.join(per_cell, "cell_id", "left").select(
+        *features.columns, F.coalesce(values, F.array().cast("array<int>")).alias("attributes")
+    )
+
+
 def recent_dates(rows: DataFrame, n: int) -> DataFrame:
     """Rows whose ``ds`` is strictly after the ``n``-th latest distinct date (all when fewer).
 

@@ -1,7 +1,8 @@
 """Jobs on the daily traffic panel: ingest, cell dimension, covariates, features and windows.
 
 Each job takes ``(spark, root)`` where ``root`` holds the input tables, and returns a DataFrame.
-The traffic table is derived from the raw export rows by the ingest rules every time.
+The traffic table is read from the folder ``traffic_store`` beside the input tables if exports were
+loaded there (``load_traffic``), and else derived from the raw export rows by the same rules.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from cellcast.operators import covariates as cov
 from cellcast.operators import features as feat
 from cellcast.operators import ingest
 from cellcast.operators import windows as win
+from cellcast.session import scratch_path
+from cellcast.sources import traffic_store
 from cellcast.sources.export_files import export_readings
 from cellcast.sources.forecast_files import forecast_rows
 from cellcast.sources.tables import (
@@ -32,14 +35,29 @@ from cellcast.sources.tables import (
 
 DEFAULT_CITY = "Velmora"
 
+#: Folder beside the input tables that holds the stored traffic table.
+TRAFFIC_STORE = "traffic_store"
+
 
 def traffic(spark: SparkSession, root: str) -> DataFrame:
-    """The daily traffic table of tracked cells, from the raw export rows."""
-    return ingest.daily_traffic(read_table(spark, root, CELL_READINGS))
+    """The daily traffic table of tracked cells: the stored one, or else from the raw export rows."""
+    stored = traffic_store.stored_traffic(spark, f"{root}/{TRAFFIC_STORE}")
+    return ingest.daily_traffic(read_table(spark, root, CELL_READINGS)) if stored is None else stored
+
+
+def load_traffic(spark: SparkSession, root: str, store: str | None = None) -> int:
+    """Loads the export files that the traffic store lacks; returns their number.
+
+    The store is a folder beside the input tables unless another is given.
+    """
+    return traffic_store.load_exports(read_table(spark, root, CELL_READINGS), store or f"{root}/{TRAFFIC_STORE}")
 
 
 def ingest_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return traffic(spark, root)
+    """All export rows loaded into a new traffic store, and the traffic table read from it."""
+    store = scratch_path(spark, "traffic")
+    load_traffic(spark, root, store)
+    return traffic_store.traffic_table(spark, f"{store}/daily")
 
 
 def load_export_files(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +121,11 @@ def encode_cell_attributes(spark: SparkSession, root: str) -> DataFrame:
     return cells.encode_cell_attributes(sites(spark, root))
 
 
+def join_cell_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """The 4G feature table with the one-hot attributes of each row's cell."""
+    return feat.join_attributes(feature_table_4g(spark, root), encode_cell_attributes(spark, root))
+
+
 def periodic_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.periodic_features(traffic(spark, root))
 

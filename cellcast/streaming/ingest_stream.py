@@ -3,13 +3,11 @@
 Export rows land as Parquet files in a landing folder (the raw export schema, already mapped to
 one layout).  A file stream reads them in arrival order; each micro-batch is collapsed to one
 value per network, cell and day (the maximum row traffic and whether any reading was valid) and
-merged into a day-partitioned table:
+added to the stored table of ``sources.traffic_store``:
 
-* only the days a batch touches are read back, merged with ``max`` and written with dynamic
-  partition overwrite, so replaying a batch, a file delivered twice or a late file for a day
-  already loaded all leave exactly the values a single batch load over all rows would give;
-* the merged rows are checkpointed to the shared checkpoint folder before the overwrite, so the
-  write never reads the files it replaces;
+* batches only add rows and readers take their maximum, so a batch that is replayed after a stop,
+  a file delivered twice or a late file for a day already loaded all leave exactly the values a
+  single batch load over all rows would give;
 * stream progress lives in the query's checkpoint location, so a stopped stream restarts where
   it left off; ``availableNow`` runs process what has arrived and stop, and do nothing when no
   new file is there.
@@ -21,40 +19,21 @@ day the network reports, judged over all days loaded).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellcast.operators import ingest
-from cellcast.session import reliable_checkpoint
-from cellcast.sources.model_store import read_if_exists
-from cellcast.sources.sinks import overwrite_partitions
+from cellcast.sources import traffic_store
 
 READINGS_SCHEMA = (
     "file_name string, loaded_at timestamp, layout string, cgi string, time_text string, "
     "cell_name string, downlink double, uplink double, users double, spare string"
 )
 
-DAY_COLUMNS = ("network", "cell_id", "ds", "traffic", "has_valid")
-
 
 def merge_batch(batch: DataFrame, table: str) -> int:
-    """Merge one batch of export rows into the day-partitioned table at ``table``.
+    """Add one batch of export rows to the stored daily values at ``table``.
 
-    Returns the number of days written (0 when the batch holds no usable row).
+    Returns the number of values written (0 when the batch holds no usable row).
     """
-    spark = batch.sparkSession
-    new = ingest.daily_cell_values(ingest.accepted_rows(batch))
-    new = reliable_checkpoint(new)
-    # The days of one batch are bounded by the export calendar.
-    days = [r["ds"] for r in new.select("ds").distinct().collect()]
-    if not days:
-        return 0
-    stored = read_if_exists(spark, table)
-    rows = new
-    if stored is not None:
-        rows = rows.unionByName(stored.where(F.col("ds").isin(days)).select(*DAY_COLUMNS))
-    merged = reliable_checkpoint(ingest.merge_daily_values(rows).select(*DAY_COLUMNS))
-    overwrite_partitions(merged, table, ["ds"])
-    return len(days)
+    return traffic_store.append_daily(batch, table)
 
 
 def run_ingest(spark: SparkSession, landing: str, table: str, progress: str,
@@ -86,4 +65,4 @@ def run_ingest(spark: SparkSession, landing: str, table: str, progress: str,
 
 def traffic_table(spark: SparkSession, table: str) -> DataFrame:
     """``network, cell_id, ds, traffic`` of tracked cells from the stored daily values."""
-    return ingest.traffic_from_daily(spark.read.parquet(table).select(*DAY_COLUMNS))
+    return traffic_store.traffic_table(spark, table)
