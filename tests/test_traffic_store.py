@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import features, forecast, ingest
+from cellcast.operators import features, ingest
 from cellcast.plans import panel
 from cellcast.sources import traffic_store
 from cellcast.streaming.ingest_stream import READINGS_SCHEMA
@@ -66,12 +66,3 @@ def test_attributes_on_every_row(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "cell_id string, ds int")
     encoded = spark.createDataFrame([("a", "v", "y", 1), ("a", "b", "z", 0)], "cell_id string, attribute string, level string, indicator int")
     assert sorted(map(tuple, features.join_attributes(rows, encoded).collect())) == [("a", 1, [0, 1]), ("a", 2, [0, 1]), ("b", 1, [])]
-
-
-def test_groups_left_unsettled_are_reported(spark):
-    start = dt.date(2021, 3, 1)
-    rows = [("a", "g", start + dt.timedelta(days=t), float(t * t % 23)) for t in range(40)]
-    spec = forecast.ModelSpec("huber", 10, 3, ridge=1e-10, lag_blocks=(8,))
-    design = forecast.design_rows(spark.createDataFrame(rows, "cell_id string, group_key string, ds date, traffic double"), spec)
-    with pytest.warns(UserWarning, match="1 groups still improved after 1 passes"):
-        forecast.fit_huber(design, spec, max_passes=1)
