@@ -68,20 +68,22 @@ _HEX_BYTES, _STRING_BYTES = _byte_set("[0-9a-f]"), _byte_set("[A-Za-z0-9+/_-]")
 _DIGITS = _byte_set("[0-9]")
 
 
-def _long_runs(data: np.ndarray, members: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of runs of at least ``least`` of the given bytes."""
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
+def _long_runs(data: np.ndarray, starts: np.ndarray, members: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of runs of at least ``least`` of the given bytes, each within one text."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = members[data]
-    change = np.diff(inside)
-    start, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[starts] = True
+    start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     long = end - start >= least
     return start[long], end[long]
 
 
 def suspects(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Texts in UTF-8 bytes that may hold a secret, found without decoding them."""
-    places = [_long_runs(data, _HEX_BYTES, 32)[0]]
-    first, end = _long_runs(data, _STRING_BYTES, STRING_CHARS)
+    places = [_long_runs(data, starts, _HEX_BYTES, 32)[0]]
+    first, end = _long_runs(data, starts, _STRING_BYTES, STRING_CHARS)
     digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
     places.append(first[digits[end] > digits[first]])
     raw = data.tobytes()
@@ -90,7 +92,7 @@ def suspects(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
             at = text.find(word)
             while at >= 0:
                 places.append([at])
-                at = text.find(word, at + len(word))
+                at = text.find(word, at + 1)  # a match across two texts may overlap the next one
     return np.unique(np.searchsorted(starts, np.concatenate(places), side="right") - 1).astype(np.int64)
 
 
