@@ -1,8 +1,9 @@
 """Secrets in texts: known forms, and random strings that a BPE vocabulary can't shorten.
 
-Words of a language take few tokens for their length, random strings take many. A string of letters
-and digits with few characters per token is reported, unless it is a digest, a UUID or covered by a
-known form.
+Words of a language take few tokens for their length, random strings take many. A string with few
+characters per token is reported, unless it is a digest, a UUID or covered by a known form. It needs
+letters but no digits. Without digits, names made of short words in one case (``HAVE_SYS_IO_H``) look
+random too and aren't tested.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 STRING_CHARS = 20
 CHARS_PER_TOKEN = 2.2
 
+#: The same for strings without digits, which finds 96 to 99 % of random keys in lower case and nearly all others,
+#: but hardly any long compound words. Roman numerals, DNA and the like have fewer different characters.
+CHARS_PER_TOKEN_NO_DIGITS = 2.05
+DIFFERENT_CHARS = 8
+
 #: Digests (MD5, SHA-1, SHA-2) and UUIDs, which are random but no secrets.
 _DIGEST = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
@@ -64,28 +70,23 @@ def _byte_set(pattern: str) -> np.ndarray:
     return np.array([b < 128 and re.match(pattern, chr(b)) is not None for b in range(256)])
 
 
-_HEX_BYTES, _STRING_BYTES = _byte_set("[0-9a-f]"), _byte_set("[A-Za-z0-9+/_-]")
-_DIGITS = _byte_set("[0-9]")
+_STRING_BYTES = _byte_set("[A-Za-z0-9+/_-]")
 
 
-def _long_runs(data: np.ndarray, starts: np.ndarray, members: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of runs of at least ``least`` of the given bytes, each within one text."""
+def _long_runs(data: np.ndarray, starts: np.ndarray, members: np.ndarray, least: int) -> np.ndarray:
+    """Start of runs of at least ``least`` of the given bytes, each within one text."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = members[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[starts] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    long = end - start >= least
-    return start[long], end[long]
+    return start[end - start >= least]
 
 
 def suspects(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Texts in UTF-8 bytes that may hold a secret, found without decoding them."""
-    places = [_long_runs(data, starts, _HEX_BYTES, 32)[0]]
-    first, end = _long_runs(data, starts, _STRING_BYTES, STRING_CHARS)
-    digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
-    places.append(first[digits[end] > digits[first]])
+    places = [_long_runs(data, starts, _STRING_BYTES, STRING_CHARS)]  # long hexadecimal strings are among them
     raw = data.tobytes()
     for text, words in ((raw, [b"AKIA"]), (raw.lower(), _KEYWORDS)):
         for word in words:
@@ -96,6 +97,18 @@ def suspects(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(starts, np.concatenate(places), side="right") - 1).astype(np.int64)
 
 
+def _most_per_token(word: str) -> float:
+    """Characters per token below which a string is random; 0 if it can't be told."""
+    if not re.search("[A-Za-z]", word):
+        return 0
+    if re.search("[0-9]", word):
+        return CHARS_PER_TOKEN
+    one_case = word in (word.lower(), word.upper())
+    if len(set(word)) < DIFFERENT_CHARS or (one_case and max(map(len, re.split("[^A-Za-z]", word))) < STRING_CHARS):
+        return 0
+    return CHARS_PER_TOKEN_NO_DIGITS
+
+
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """Kind, start and end of every secret, by start and kind."""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -104,11 +117,11 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, i
     known = sorted(x[1:] for x in spans)
     for m in _STRING.finditer(text):
         word = m[0]
-        if len(word) < STRING_CHARS or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
+        if len(word) < STRING_CHARS or not (most := _most_per_token(word)):
             continue
         if _DIGEST.fullmatch(word) or any(a < m.end() and m.start() < b for a, b in known):
             continue
-        if len(word) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
+        if len(word) < most * len(encoding.encode_ordinary(word)):
             spans.append(("random", *m.span()))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
