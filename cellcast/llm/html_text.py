@@ -23,6 +23,8 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 #: Elements whose content is text up to their end tag.
 _RAW = set("script style textarea title noscript iframe xmp".split())
 _INVISIBLE = set("head script style title template noscript iframe datalist object audio video canvas svg".split())
+#: What can stand in a head. Any other element, and any text, ends it.
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with an empty line around them, and blocks on lines of their own.
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 _BLOCKS = _SPACED | set(
@@ -115,7 +117,23 @@ class _Page:
         self.lists: list[int | None] = []  # next number, or None for plain lists
         self.verbatim = 0
 
+    def end_head(self) -> None:
+        """Ends the head if it is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.close(len(self.open) - 1)
+
+    def start_row(self) -> None:
+        """Starts a row if the innermost table has no open one; what else is open in that table ends."""
+        k = len(self.open) - 1
+        while self.open[k][0] not in ("tr", "table", "tbody", "thead", "tfoot", "template"):
+            k -= 1
+        if self.open[k][0] not in ("tr", "template"):
+            self.close(k + 1)
+            self.start("tr", "")
+
     def start(self, name: str, attributes: str) -> None:
+        if name not in _IN_HEAD:
+            self.end_head()
         if name in _BLOCKS and self.count["p"]:
             self.end("p")
         if name in _ENDS:
@@ -125,8 +143,8 @@ class _Page:
                     break
                 if self.open[k][0] in ended:
                     self.close(k)
-        if name in ("td", "th") and self.tables and self.open[-1][0] in ("table", "tbody", "thead", "tfoot"):
-            self.start("tr", "")
+        if name in ("td", "th") and self.tables:
+            self.start_row()
         if name == "br":
             self.flows[-1].space(self.flows[-1].gap + 1 if self.flows[-1].gap < 2 else 2)
         if name in _BLOCKS or name == "hr":
@@ -187,6 +205,8 @@ class _Page:
                 self.flows[-1].space(2 if name in _SPACED and len(self.lists) == 0 else 1)
 
     def text(self, raw: str) -> None:
+        if self.hidden and raw.strip():
+            self.end_head()
         if raw and not self.hidden:
             self.flows[-1].write(unescape(raw), exact=self.verbatim > 0 and bool(raw.strip()))
 
