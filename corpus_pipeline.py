@@ -25,8 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return docs.join(text_links(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Repeated rows and copies without an id go too. Different texts that share an id are told apart.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    classes = text_links(rows, id_col="row").groupBy("row").agg(F.min("class_id").alias("class"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(classes, "row").groupBy("class").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
