@@ -7,8 +7,10 @@ Myers' bit-parallel algorithm gives the edit distance of the item to the best ma
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
+from unicodedata import category
 
 import ahocorasick
 import pyarrow as pa
@@ -21,6 +23,9 @@ CHARS_PER_EDIT = 16
 #: Characters of benchmark text searched in one pass; a larger benchmark takes more passes.
 PASS_CHARS = 1 << 21
 
+#: Letters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 MATCHES = "doc_id long, item_id long, distance int, start int, end int"
 
 
@@ -29,6 +34,12 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether the characters before and after a place belong to one word."""
+    around = text[at - 1 : at + 1] if at else ""
+    return len(around) == 2 and all(category(c)[0] in "LMN" for c in around) and not _UNSPACED.search(around)
+
+
 def best_match(item: str, masks: dict[str, int], text: str) -> tuple[int, int]:
     """Least edit distance of ``item`` to any passage of ``text``, and where the first such passage ends.
 
@@ -87,6 +98,8 @@ class Finder:
                 hits.setdefault(n, []).append(end + 1 - offset)
         for n, starts in hits.items():
             item, pattern, edits, masks = self.items[n]
+            if not edits:  # short enough to stand inside other words
+                starts = [s for s in starts if not within_word(text, s) and not within_word(text, s + len(pattern))]
             best = None
             done = -1  # end of the text searched for this item so far
             for start in sorted(set(starts)):
@@ -117,8 +130,8 @@ def benchmark_matches(
 
     Case and the kind of white space don't count. Returns ``doc_id, item_id, distance, start, end`` for
     each row and item found, with the best passage's distance and place in the normalized text. Null and
-    empty texts and items match nothing; items shorter than ``chars_per_edit`` must match exactly. Rows
-    with a null id are searched like others; equal rows give equal matches. Other columns are left out.
+    empty texts and items match nothing; items shorter than ``chars_per_edit`` must match exactly and
+    not begin or end within a word. Rows with a null id are searched like others; equal rows give equal matches. Other columns are left out.
 
     The benchmark is read in parts of at most ``PASS_CHARS`` characters (or one item), each of which is
     sent to all machines for one pass over the texts.
