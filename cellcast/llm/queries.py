@@ -18,6 +18,7 @@ from cellcast.llm.html_text import extract_text
 from cellcast.llm.jaccard import text_links
 from cellcast.llm.lattice import embedding_links
 from cellcast.llm.licenses import find_licenses
+from cellcast.llm.phrases import collocations
 from cellcast.llm.secrets import scan_secrets
 from cellcast.llm.urls import judge_urls, rule_table
 
@@ -105,6 +106,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, fit_quality(docs, _read(spark, folder, "labels"))).select("doc_id", "quality_score", "kept")
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language of the documents."""
+    return collocations(_read(spark, folder, "documents"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """What formatted conversations hold, read back from their text, tokens and masks.
 
