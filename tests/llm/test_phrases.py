@@ -63,9 +63,9 @@ def test_long_texts_are_counted_in_parts(spark, monkeypatch):
         found = Counter()
         texts = pa.array([t for _, t in rows])
         for row, data, starts in phrases._chunks(texts, limit):
-            _, words, n = phrases.count_edges(data, starts, np.zeros(len(starts), dtype=np.int64))
-            for *phrase, times in zip(*(w.to_pylist() for w in words), n.tolist(), strict=True):
-                found[tuple(phrase)] += times
+            _, _, edges, n = phrases.count_edges(data, starts, np.zeros(len(starts), dtype=np.int64))
+            for phrase, times in zip(edges.to_pylist(), n.tolist(), strict=True):
+                found[phrase] += times
         return found
 
     assert counts(40) == counts(1 << 20)
