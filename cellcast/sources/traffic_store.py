@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellcast.operators import ingest
 from cellcast.session import reliable_checkpoint
-from cellcast.sources.model_store import read_if_exists
+from cellcast.sources.snapshots import read_if_exists
 
 DAILY_SCHEMA = "cell_id string, traffic double, has_valid int, network string, ds date"
 
