@@ -161,6 +161,36 @@ def complete_cells(readings: DataFrame, previous: DataFrame | None = None) -> Da
     return out
 
 
+def narrowed_cells(listed: DataFrame, dates: DataFrame, readings: DataFrame) -> DataFrame:
+    """Cells of a list (``network, cell_id``) with a valid reading on each of their network's new export dates.
+
+    ``dates`` has ``network, export_date`` of all new files, those without readings included; ``readings`` has
+    ``network, export_date, cgi, downlink``. Networks without new files keep their cells.
+    """
+    needed = dates.where(F.col("export_date").isNotNull()).groupBy("network").agg(F.countDistinct("export_date").alias("_needed"))
+    valid = readings.where(is_valid_reading("downlink")).select("network", clean_cell_id("cgi").alias("cell_id"), "export_date")
+    found = valid.groupBy("network", "cell_id").agg(F.countDistinct("export_date").alias("_found"))
+    return (
+        listed.join(needed, "network", "left")
+        .join(found, ["network", "cell_id"], "left")
+        .where(F.col("_needed").isNull() | (F.col("_found") == F.col("_needed")))
+        .select("network", "cell_id")
+    )
+
+
+def export_day_values(readings: DataFrame, loaded_days: DataFrame, cells: DataFrame) -> DataFrame:
+    """Largest traffic per ``network, cell_id, ds`` in landed exports of days that aren't loaded yet.
+
+    A file is left out whole if ``loaded_days`` (``network, ds``) has its export date, and so are rows that
+    the ingest can't use and those of cells that aren't among ``cells`` (``network, cell_id``).
+    """
+    known = loaded_days.select("network", F.col("ds").alias("export_date")).distinct()
+    new = readings.join(known, ["network", "export_date"], "left_anti")
+    new = new.withColumns({"spare": F.lit(None).cast("string"), "loaded_at": F.lit(None).cast("timestamp")})
+    usable = accepted_rows(new.drop("network")).join(cells, ["network", "cell_id"], "left_semi")
+    return usable.groupBy("network", "cell_id", "ds").agg(F.max("traffic").alias("traffic"))
+
+
 def export_files(readings: DataFrame) -> DataFrame:
     """One row per export file: network, export date, arrival (first ``loaded_at``) and rows."""
     return readings.groupBy("file_name").agg(

@@ -19,7 +19,7 @@ from cellcast.operators import ingest
 from cellcast.operators import windows as win
 from cellcast.session import scratch_path
 from cellcast.sources import traffic_store
-from cellcast.sources.export_files import export_readings
+from cellcast.sources.export_files import body_lines, export_readings
 from cellcast.sources.forecast_files import forecast_rows
 from cellcast.sources.tables import (
     CASE_DAILY,
@@ -61,7 +61,7 @@ def ingest_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_export_files(spark: SparkSession, root: str) -> DataFrame:
-    return export_readings(read_table(spark, root, EXPORT_FILES))
+    return export_readings(body_lines(read_table(spark, root, EXPORT_FILES)))
 
 
 def rejected_export_rows(spark: SparkSession, root: str) -> DataFrame:

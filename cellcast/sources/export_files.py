@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,24 +26,45 @@ COUNTER_HEADING = "PDCP_UpOctDl"
 _COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, body`` of all gzip-compressed GBK files below ``folder``.
+def folder_lines(rows: DataFrame) -> DataFrame:
+    """``file_name, heading, line`` from the lines of gzip-compressed GBK files, read as text.
 
-    ``file_name`` starts at the last two folders of the path. Bytes that aren't GBK become U+FFFD.
+    ``rows`` comes from ``read.text`` or ``readStream.text``. Lines pass through one by one, so a large file needs no more
+    memory than a small one. ``file_name`` starts at the last two folders of the path. Bytes that aren't GBK
+    become U+FFFD.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").load(folder)
-    named = files.select(F.array_join(F.slice(F.split("path", "/"), -3, 3), "/").alias("file_name"), "content")
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = heading = None
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                body = gzip.decompress(content.as_py()).decode("gbk", errors="replace")
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()]), pa.array([body])], ["file_name", "body"])
+            found = []
+            for name, line in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist(), strict=True):
+                text = line.decode("gbk", errors="replace")
+                if name != now:  # gzip files aren't split: their heading comes first
+                    now, heading = name, text
+                else:
+                    found.append((name, heading, text))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["file_name", "heading", "line"])
+
+    name = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -3, 3), "/")
+    named = rows.select(name.alias("file_name"), F.col("value").cast("binary").alias("line"))
+    return named.mapInArrow(decoded, "file_name string, heading string, line string")
 
-    return named.mapInArrow(unpacked, "file_name string, body string")
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, heading, line`` of all gzip-compressed GBK files below ``folder``."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
+    return folder_lines(reader.text(folder))
 
-def _fields(line: Column) -> Column:
+
+def body_lines(files: DataFrame) -> DataFrame:
+    """``file_name, heading, line`` from the whole text of each file (``file_name, body``)."""
+    lines = F.split("body", "\r?\n")
+    return files.select("file_name", F.element_at(lines, 1).alias("heading"), F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
+
+
+def split_fields(line: Column) -> Column:
     """Fields of a line; quotes around a field are taken off and doubled ones inside it count once."""
 
     def plain(field: Column) -> Column:
@@ -55,18 +75,12 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, _COMMA, -1), plain)
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Heading and fields of every line below the heading that isn't empty."""
-    lines = F.split("body", "\r?\n")
-    return (
-        files.select("file_name", _fields(F.element_at(lines, 1)).alias("heading"), F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
-        .where("line != ''")
-        .withColumn("fields", _fields(F.col("line")))
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.where("line != ''").withColumns({"heading": split_fields(F.col("heading")), "fields": split_fields(F.col("line"))})
 
 
-def export_readings(files: DataFrame) -> DataFrame:
-    """Typed readings from ``file_name, body``, columns found by heading in any order.
+def export_readings(lines: DataFrame) -> DataFrame:
+    """Typed readings from ``file_name, heading, line``, columns found by heading in any order.
 
     Repeated lines stay. Missing and empty fields are null, as are numbers that can't be read. Lines
     with more fields than the heading are left out; ``overlong_lines`` reports them.
@@ -79,7 +93,7 @@ def export_readings(files: DataFrame) -> DataFrame:
         field = F.when(field != "", field)
         return (field.try_cast("double") if name in NUMBERS else field).alias(name)
 
-    return _lines(files).where("size(fields) <= size(heading)").select(
+    return _with_fields(lines).where("size(fields) <= size(heading)").select(
         "file_name",
         network_from_path("file_name").alias("network"),
         export_file_date("file_name").alias("export_date"),
@@ -88,6 +102,6 @@ def export_readings(files: DataFrame) -> DataFrame:
     )
 
 
-def overlong_lines(files: DataFrame) -> DataFrame:
+def overlong_lines(lines: DataFrame) -> DataFrame:
     """Lines that ``export_readings`` leaves out, with their file."""
-    return _lines(files).where("size(fields) > size(heading)").select("file_name", "line")
+    return _with_fields(lines).where("size(fields) > size(heading)").select("file_name", "line")

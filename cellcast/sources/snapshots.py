@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-_VERSIONS = "version long, tables map<string, struct<schema: string, folders: array<string>>>"
+_VERSIONS = "version long, tables map<string, struct<schema: string, folders: array<string>, text: boolean>>"
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that replace a table, or join the rows it has."""
+    """Rows that replace a table, or join the rows it has. A table is stored as Parquet or as text lines."""
 
     rows: DataFrame
     add: bool = False
     partition_by: Sequence[str] = ()
+    text: bool = False
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -51,23 +52,32 @@ def table_names(spark: SparkSession, store: str) -> list[str]:
     return sorted(_newest(spark, store)[1])
 
 
-def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """The newest version of a table, or None if the store doesn't have it."""
+def stored_folders(spark: SparkSession, store: str, table: str) -> list[str]:
+    """Folders that make up a table: one for each change that added to it since it was last replaced."""
+    found = _newest(spark, store)[1].get(table)
+    return found["folders"] if found else []
+
+
+def read_stored(spark: SparkSession, store: str, table: str, with_file: bool = False) -> DataFrame | None:
+    """The newest version of a table, or None if the store doesn't have it; ``with_file`` adds each row's ``file``."""
     found = _newest(spark, store)[1].get(table)
     if found is None:
         return None
     schema = StructType.fromJson(json.loads(found["schema"]))
     reader = spark.read.schema(schema).option("basePath", f"{store}/data/{table}")
-    return reader.parquet(*(f"{store}/{folder}" for folder in found["folders"])).select(*schema.names)
+    folders = [f"{store}/{folder}" for folder in found["folders"]]
+    rows = reader.text(folders) if found["text"] else reader.parquet(*folders)
+    return rows.select(*schema.names, *([F.col("_metadata.file_path").alias("file")] if with_file else []))
 
 
 def publish(spark: SparkSession, store: str, changes: dict[str, Change]) -> None:
     """Makes all ``changes``, by name of table, at once. The rows may come from the tables that they replace."""
     version, tables = _newest(spark, store)
-    tables = {name: (found["schema"], found["folders"]) for name, found in tables.items()}
+    tables = {name: tuple(found) for name, found in tables.items()}
     for name, change in changes.items():
         folder = f"data/{name}/load={uuid4().hex}"
-        change.rows.write.partitionBy(*change.partition_by).parquet(f"{store}/{folder}")
+        writer = change.rows.write.partitionBy(*change.partition_by)
+        (writer.text if change.text else writer.parquet)(f"{store}/{folder}")
         kept = tables[name][1] if change.add and name in tables else []
-        tables[name] = change.rows.schema.json(), [*kept, folder]
+        tables[name] = change.rows.schema.json(), [*kept, folder], change.text
     spark.createDataFrame([(version + 1, tables)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{store}/versions")
