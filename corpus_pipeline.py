@@ -7,6 +7,9 @@ current stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,36 @@ from cellcast.llm.secrets import redact_secrets, scan_secrets
 from cellcast.session import scratch_path
 
 
+#: The columns that the stages read; others are carried along.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carrying_others(stage: Stage) -> Stage:
+    """Gives all columns but ``COLUMNS`` other names during a stage, so that none clashes with one that it makes.
+
+    A column that the stage returns under the same name takes the place of the one carried along.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = {f"other_{n}": c for n, c in enumerate(docs.columns) if c not in COLUMNS}
+        result = stage(spark, docs.withColumnsRenamed({c: other for other, c in others.items()}), folder)
+        made = {c.lower() for c in result.columns}
+        return result.drop(*(other for other, c in others.items() if c.lower() in made)).withColumnsRenamed(others)
+
+    return run
+
+
+@carrying_others
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model accepts."""
+    """Documents that the quality model accepts. Null texts, languages and sources count as empty."""
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_quality(docs, model).where("kept").select(*docs.columns)
 
 
+@carrying_others
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
@@ -36,19 +63,26 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return rows.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
+@carrying_others
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a passage of the benchmark.
+
+    Each row is judged by its own text, also where ids are missing or shared; null texts stay.
+    """
+    rows = docs.withColumn("row", F.xxhash64("text"))
+    leaks = benchmark_matches(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row")
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(*docs.columns)
 
 
+@carrying_others
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret. Null texts stay null."""
     return redact_secrets(scan_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@carrying_others
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents as token ids, with the text that the ids stand for."""
+    """All documents as token ids, with the text that the ids stand for. Null texts become empty."""
     return decode_ids(encode_texts(docs).drop("text"), text_col="text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
