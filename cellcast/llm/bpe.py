@@ -305,15 +305,28 @@ class ByteBpe:
         counts = self.counts[place]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[place] - ends[:-1], counts) + np.arange(ends[-1])]
+        if not np.array_equal(self.bytes_of(ids), data):
+            # Two different words have one hash: encode every word by itself.
+            words = [data[a : a + size].tobytes() for a, size in zip(first.tolist(), sizes.tolist(), strict=True)]
+            known = {words[k]: [int(hashes[k])] for k in whole.tolist()}
+            for word in {*words} - {*known}:
+                known[word] = self.merge_long(self.first_ids[np.frombuffer(word, dtype=np.uint8)].tolist())
+            found = [known[word] for word in words]
+            ids = np.array([i for word in found for i in word], dtype=np.int32)
+            ends = np.concatenate([[0], np.cumsum([len(word) for word in found])])
         widths = np.cumsum(self.byte_counts[ids])
         return ids, ends[np.searchsorted(first, cuts)], np.concatenate([[0], widths[:-1]])
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """Texts of runs of ids; bytes that aren't UTF-8 become U+FFFD."""
+    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that a run of ids stands for."""
         counts = self.byte_counts[ids]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        data = self.all_bytes[np.repeat(self.byte_starts[ids] - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
-        cuts = ends[bounds].tolist()
+        return self.all_bytes[np.repeat(self.byte_starts[ids] - ends[:-1], counts) + np.arange(ends[-1])]
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Texts of runs of ids; bytes that aren't UTF-8 become U+FFFD."""
+        data = self.bytes_of(ids).tobytes()
+        cuts = np.concatenate([[0], np.cumsum(self.byte_counts[ids])])[bounds].tolist()
         return [data[a:b].decode("utf-8", errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
