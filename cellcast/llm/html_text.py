@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>""", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>""", re.DOTALL
 )
 _HIDDEN_STYLE = re.compile(r"""style\s*=\s*(["'])[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
 _HIDDEN_FLAG = re.compile(r"\shidden(?=[\s=/]|$)", re.IGNORECASE)
