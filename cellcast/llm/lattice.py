@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def _hashed(points: np.ndarray, salt: int) -> np.ndarray:
 
 def lattice_keys(unit: np.ndarray, tables: int, scale: float) -> np.ndarray:
     """Cell keys of unit vectors: vectors x tables x (own cell, probed neighbour)."""
-    rng = np.random.default_rng(8)
+    rng = np.random.default_rng(unit.shape[1])
     keys = np.empty((len(unit), tables, 2), dtype=np.int64)
     for t in range(tables):
         near, next_, gaps = zip(
@@ -69,13 +70,20 @@ def lattice_keys(unit: np.ndarray, tables: int, scale: float) -> np.ndarray:
     return keys
 
 
-def unit_vectors(column: pa.Array, dims: int) -> np.ndarray:
-    """Vectors of ``dims`` finite numbers, not all zero, at length 1 in double precision."""
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of finite numbers, not all zero, at length 1 in double precision.
+
+    Yields for each number of components the rows that have it, and their vectors.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    found = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
-    found = found / np.abs(found).max(axis=1, keepdims=True)
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
+    sizes = pc.list_value_length(column).to_numpy()
+    for dims in np.unique(sizes):
+        rows = np.flatnonzero(sizes == dims)
+        same = column if len(rows) == len(sizes) else column.take(pa.array(rows))
+        found = same.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
+        found = found / np.abs(found).max(axis=1, keepdims=True)
+        yield rows, found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
 def embedding_links(
@@ -91,17 +99,14 @@ def embedding_links(
     Returns one row per input row: the id, ``n_links`` (other rows linked directly), ``component_id``
     (smallest id reachable by links, its own included) and ``kept`` (its own id is that smallest).
 
-    Equal vectors are linked. Vectors that are null, empty or zero, hold a null, NaN or infinity, or
-    aren't as long as most are link with nothing, nor do rows without an id, whose component is null;
+    Equal vectors are linked. Vectors of different lengths aren't. Vectors that are null, empty or zero, or hold
+    a null, NaN or infinity link with nothing, nor do rows without an id, whose component is null;
     these rows are kept. Ids should be unique; vectors that share one count as one node, whose
     links are added up. Other columns are left out. An empty table gives an empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    common = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dims = common["n"] if common else 0
     usable = (
         F.col("id").isNotNull()
-        & (F.size("vector") == dims)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
@@ -110,17 +115,25 @@ def embedding_links(
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                keys = lattice_keys(unit_vectors(batch["vector"], dims), tables, scale).reshape(len(batch), -1)
-                nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
+            for rows, unit in unit_vectors(batch["vector"]):
+                keys = lattice_keys(unit, tables, scale).reshape(len(rows), -1)
+                nodes = np.repeat(batch["node"].to_numpy()[rows], keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["bucket", "node"])
 
     def compare(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
-        unit = unit_vectors(table["vector"], dims)
-        keys = lattice_keys(unit, tables, scale)
+        keys = np.empty((len(table), tables, 2), dtype=np.int64)
+        at, dims, units = np.empty(len(table), dtype=np.int64), np.empty(len(table), dtype=np.int64), {}
+        for rows, unit in unit_vectors(table["vector"]):
+            keys[rows] = lattice_keys(unit, tables, scale)
+            at[rows], dims[rows] = np.arange(len(rows)), unit.shape[1]
+            units[unit.shape[1]] = unit
         buckets = table["bucket"].to_numpy()
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            near = unit[start:end] @ unit[start:end].T >= threshold
+            near = np.zeros((end - start, end - start), dtype=bool)
+            for size in np.unique(dims[start:end]):  # one, unless keys of two lengths happen to be equal
+                same = np.flatnonzero(dims[start:end] == size)
+                unit = units[size][at[start:end][same]]
+                near[np.ix_(same, same)] = unit @ unit.T >= threshold
             i, j = np.nonzero(near & pairs_to_compare(table, start, end))
             if len(i):
                 own = first_meeting(buckets[start], keys[start:end][i], keys[start:end][j])

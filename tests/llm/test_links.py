@@ -112,3 +112,9 @@ def test_hot_bucket_is_cut_into_blocks(spark):
     )
     got = text_links(rows).agg(F.min("n_links"), F.max("n_links"), F.max("class_id")).first()
     assert tuple(got) == (1299, 1299, 0)
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [1.0, 2.0, 3.0, 0.0]), (2, [1.0, 2.0, 3.0, 0.01]), (3, [2.0, 4.0, 6.0]), (4, [5.0]), (5, [3.0]), (6, [1.0, 2.0, 3.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {0: (2, 0), 3: (2, 0), 6: (2, 0), 1: (1, 1), 2: (1, 1), 4: (1, 4), 5: (1, 4)}
