@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -115,11 +117,12 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, i
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text) if len(m[0]) >= 32]
     known = sorted(x[1:] for x in spans)
+    starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
     for m in _STRING.finditer(text):
         word = m[0]
         if len(word) < STRING_CHARS or not (most := _most_per_token(word)):
             continue
-        if _DIGEST.fullmatch(word) or any(a < m.end() and m.start() < b for a, b in known):
+        if _DIGEST.fullmatch(word) or (before := bisect_left(starts, m.end())) and ends[before - 1] > m.start():
             continue
         if len(word) < most * len(encoding.encode_ordinary(word)):
             spans.append(("random", *m.span()))
