@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import NETWORK_4G, NETWORK_5G
+from cellcast.functions.columns import NETWORK_4G, NETWORK_5G, clean_cell_id
 from cellcast.operators import calendar as cal
 from cellcast.operators import cells
 from cellcast.operators import covariates as cov
@@ -92,6 +92,30 @@ def join_attributes(features: DataFrame, encoded: DataFrame) -> DataFrame:
     )
 
 
+#: Numbers of the 4G model input that are scaled per location group.
+MODEL_NUMBERS = (*SCALED_FEATURES, "azimuth", "antenna_height", "year", "month", "day", "dayofweek", "dayofyear")
+
+
+def model_input_4g(features: DataFrame, sites: DataFrame, L: int = 60, H: int = 180) -> DataFrame:
+    """The 4G feature rows of cells with a location group, ready for a model.
+
+    Adds the cell's largest ``azimuth`` and ``antenna_height`` over its listings and its encoded attributes
+    (``indicators``). All numbers but the traffic and the flags are scaled by the range that they have in the group's
+    early rows; a number without a value there is null.
+    """
+    listed = sites.select(clean_cell_id("cgi").alias("cell_id"), "azimuth", "antenna_height")
+    placed = listed.groupBy("cell_id").agg(
+        F.max("azimuth").cast("double").alias("azimuth"), F.max("antenna_height").cast("double").alias("antenna_height")
+    )
+    rows = features.where(F.col("group_key").isNotNull()).join(placed, "cell_id", "left")
+    rows = join_attributes(rows, cells.encode_cell_attributes(sites)).withColumnRenamed("attributes", "indicators")
+    scaled = apply_minmax(rows, minmax_scaler(rows, L, H, MODEL_NUMBERS), MODEL_NUMBERS)
+    return scaled.select(
+        "cell_id", "group_key", "ds", *SCALED_FEATURES, "azimuth", "antenna_height", "indicators",
+        *[c for c in FEATURES_4G if c not in SCALED_FEATURES],
+    )
+
+
 def recent_dates(rows: DataFrame, n: int) -> DataFrame:
     """Rows whose ``ds`` is strictly after the ``n``-th latest distinct date (all when fewer).
 

@@ -17,7 +17,7 @@ from cellcast.operators import covariates as cov
 from cellcast.operators import features as feat
 from cellcast.operators import ingest
 from cellcast.operators import windows as win
-from cellcast.session import scratch_path
+from cellcast.session import reliable_checkpoint, scratch_path
 from cellcast.sources import traffic_store
 from cellcast.sources.export_files import body_lines, export_readings
 from cellcast.sources.forecast_files import forecast_rows
@@ -126,6 +126,11 @@ def join_cell_attributes(spark: SparkSession, root: str) -> DataFrame:
     return feat.join_attributes(feature_table_4g(spark, root), encode_cell_attributes(spark, root))
 
 
+def build_model_input_4g(spark: SparkSession, root: str, L: int = 60, H: int = 180) -> DataFrame:
+    """The 4G feature table with each cell's encoded attributes, its numbers scaled per location group."""
+    return feat.model_input_4g(reliable_checkpoint(feature_table_4g(spark, root)), sites(spark, root), L, H)
+
+
 def periodic_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.periodic_features(traffic(spark, root))
 

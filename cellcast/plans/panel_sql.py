@@ -392,3 +392,33 @@ SELECT cell_id, group_key, CAST(r - 59 AS INTEGER) AS window_index, ds AS origin
        (r - 59) = 0 AS is_first
 FROM r WHERE r - 59 >= 0 AND r + 180 <= t - 1
 """
+
+_MODEL_NUMBERS = (
+    "other_traffic", "active_cases", "temp_max", "temp_min", "azimuth", "antenna_height",
+    "year", "month", "day", "dayofweek", "dayofyear",
+)
+
+
+def _scaled(name: str) -> str:
+    return f"(f.{name} - lo_{name}) / CASE WHEN hi_{name} = lo_{name} THEN 1 ELSE (hi_{name} - lo_{name})::DOUBLE END AS {name}"
+
+
+MODEL_INPUT_4G = f"""
+WITH features AS ({FEATURE_TABLE_4G}),
+listed AS (SELECT trim(cgi) AS cell_id, * EXCLUDE (cgi) FROM cell_sites),
+placed AS (SELECT cell_id, max(azimuth) AS azimuth, max(antenna_height) AS antenna_height FROM listed GROUP BY cell_id),
+said AS (UNPIVOT (SELECT DISTINCT cell_id, network, vendor, band, cover_type FROM listed) ON network, vendor, band, cover_type INTO NAME attribute VALUE level),
+levels AS (SELECT DISTINCT attribute, level FROM said QUALIFY dense_rank() OVER (PARTITION BY attribute ORDER BY level) > 1),
+encoded AS (
+  SELECT p.cell_id, list((EXISTS (FROM said s WHERE s.cell_id = p.cell_id AND s.attribute = l.attribute AND s.level = l.level))::INT ORDER BY l.attribute, l.level) AS indicators
+  FROM placed p CROSS JOIN levels l GROUP BY p.cell_id
+),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY ds DESC) > 240 AS is_fit
+  FROM features JOIN placed USING (cell_id) JOIN encoded USING (cell_id) WHERE group_key IS NOT NULL
+),
+ranges AS (SELECT group_key, {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _MODEL_NUMBERS)} FROM f WHERE is_fit GROUP BY group_key)
+SELECT cell_id, group_key, ds, {", ".join(map(_scaled, _MODEL_NUMBERS[:6]))}, indicators, is_cloudy, is_sunny, is_rain, is_snow,
+  {", ".join(map(_scaled, _MODEL_NUMBERS[6:]))}, is_workday, is_holiday, traffic
+FROM f LEFT JOIN ranges USING (group_key)
+"""

@@ -37,4 +37,5 @@ def import_traffic_csv(spark: SparkSession, folder: str, table: str) -> DataFram
     """Writes the rows of ``read_traffic_csv`` as a typed table by network and day, and reads it back."""
     rows = read_traffic_csv(spark, folder)
     rows.repartition("network", "ds").write.partitionBy("network", "ds").parquet(table)
-    return spark.read.schema("network string, cell_id string, ds date, traffic double").parquet(table)
+    columns = "network string, cell_id string, ds date, traffic double"
+    return spark.read.schema(columns).parquet(table).select("network", "cell_id", "ds", "traffic")

@@ -25,6 +25,7 @@ CASES = [
     ("daily_covariates", sql.DAILY_COVARIATES),
     ("build_feature_table_4g", sql.FEATURE_TABLE_4G),
     ("build_feature_table_5g", sql.FEATURE_TABLE_5G),
+    ("build_model_input_4g", sql.MODEL_INPUT_4G),
     ("fit_minmax_scaler", sql.MINMAX_SCALER),
     ("calendar_profile", sql.CALENDAR_PROFILE),
     ("build_training_windows", sql.TRAINING_WINDOWS),
