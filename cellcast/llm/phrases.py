@@ -25,7 +25,7 @@ from cellcast.session import reliable_checkpoint
 #: Words of the longest phrase.
 LONGEST = 4
 #: Bytes of text that a task counts at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _WORD, _BLANK, _CUT = range(3)
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -89,7 +89,7 @@ def count_edges(data: np.ndarray, starts: np.ndarray, langs: np.ndarray) -> tupl
     offsets = np.concatenate([[0], np.cumsum(end - first)]).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets), pa.py_buffer(lower[inside[1:-1]])]).dictionary_encode()
     row = np.searchsorted(starts, first, side="right") - 1
-    piece = np.cumsum(kinds == _CUT)[first] + row
+    piece = np.cumsum(kinds == _CUT, dtype=np.int32)[first] + row
     left = np.searchsorted(piece, piece, side="right") - np.arange(n)  # words from here to the piece's end
 
     def after(values: np.ndarray, steps: int) -> np.ndarray:
@@ -136,6 +136,7 @@ def _edges(groups: int):
         for row, data, starts in _chunks(rows["text"], CHUNK_BYTES):
             lang, node, phrases, n = count_edges(data, starts, codes[row : row + len(starts)])
             yield from _blocks(langs.dictionary.take(pa.array(lang)), phrases, n, (node % np.uint64(groups)).astype(np.int64))
+            pa.default_memory_pool().release_unused()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -182,6 +183,7 @@ def _flows(sizes: Sequence[int], least: int, groups: int):
         word = _string_hashes(pc.replace_substring_regex(phrases, " .*$", ""))
         group = (word + _string_hashes(phrases) % np.uint64(SPREAD)) % np.uint64(groups)
         yield from _blocks(now["lang"], phrases, now["n"].to_numpy(), group.astype(np.int64))
+        pa.default_memory_pool().release_unused()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -193,7 +195,7 @@ def _flows(sizes: Sequence[int], least: int, groups: int):
             if not len(rest):
                 continue
             group = rest["group"].to_numpy()
-            if size >= CHUNK_BYTES // 2:  # whole groups only
+            if size >= CHUNK_BYTES:  # whole groups only
                 same = int(np.searchsorted(group, waiting[-1]["group"][-1].as_py(), side="right"))
                 waiting.append(rest.slice(0, same))
                 rest = rest.slice(same)
