@@ -6,30 +6,16 @@ nothing, and the next one does all of its work. Files are kept by network and mo
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.operators.ingest import export_day_values
 from cellcast.session import reliable_checkpoint
+from cellcast.sources.sinks import by_month
 from cellcast.sources.snapshots import Change, publish, read_stored, stored_folders
 
 COLUMNS = ("network", "cell_id", "ds", "traffic")
 
-#: Rows of a file, so that a month of many cells is written by many tasks.
-FILE_ROWS = 5_000_000
-
-
-def by_month(rows: DataFrame) -> DataFrame:
-    """Rows with their ``month``, those of a network and month together in files of about ``FILE_ROWS``."""
-    rows = rows.withColumn("month", F.trunc("ds", "month"))
-    size = rows.agg(F.count("*").alias("rows"), F.countDistinct("network", "month").alias("months")).first()
-    parts = ceil(size["rows"] / max(1, size["months"]) / FILE_ROWS) or 1
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size["months"] * parts)
-    return rows.repartition(tasks, "network", "month", F.pmod(F.xxhash64("cell_id"), F.lit(parts))).sortWithinPartitions("network", "month", "ds")
-
-
 def _change(rows: DataFrame, add: bool = False) -> Change:
     return Change(by_month(rows.select(*COLUMNS)), add, partition_by=("network", "month"))
 

@@ -4,7 +4,7 @@ Loads only ever add rows: each adds its own maximum per network, cell and day, a
 maximum of those. A load that stops half-way and runs again, or a file that arrives twice, therefore
 changes nothing, and no load rewrites what another has stored. A store folder holds
 
-* ``daily``: the values, partitioned by network and day;
+* ``daily``: the values, partitioned by network and month;
 * ``rejected``: rows with a problem and its reason, by load;
 * ``files``: the files that are loaded. A load writes it last, so that a load that stopped is repeated.
 """
@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 
 from cellcast.operators import ingest
 from cellcast.session import reliable_checkpoint
+from cellcast.sources.sinks import by_month
 from cellcast.sources.snapshots import read_if_exists
 
-DAILY_SCHEMA = "cell_id string, traffic double, has_valid int, network string, ds date"
+DAILY_SCHEMA = "cell_id string, ds date, traffic double, has_valid int, network string, month date"
 
 
 def append_daily(readings: DataFrame, table: str) -> int:
     """Adds the daily values of export rows to ``table``; returns how many."""
     daily = reliable_checkpoint(ingest.daily_cell_values(ingest.accepted_rows(readings)))
-    # One file per network and day, written by all tasks. Tasks may publish their files at once (version 2),
-    # as those of a load that fails do no harm.
-    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_day = daily.repartition(tasks, "network", "ds").write.mode("append").partitionBy("network", "ds")
-    by_day.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(table)
+    # Tasks may publish their files at once (version 2), as those of a load that fails do no harm.
+    writer = by_month(daily).write.mode("append").partitionBy("network", "month")
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(table)
     return daily.count()
 
 
