@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import NETWORK_4G, NETWORK_5G, blank_to_null, clean_cell_id, join_key
+from cellcast.functions.columns import NETWORK_4G, NETWORK_5G, blank_to_null, clean_cell_id, join_key, network_from_path
+from cellcast.operators.ingest import accepted_rows, daily_cell_values
 from cellcast.operators.ranking import rank_within_groups
+from cellcast.session import reliable_checkpoint
 
 # Categorical attributes that are one-hot encoded (location columns and ids are not).
 ENCODED_ATTRIBUTES = ("network", "vendor", "band", "cover_type")
@@ -165,3 +167,37 @@ def pending_cells(traffic: DataFrame, sites: DataFrame, forecasts: DataFrame) ->
         F.col("group_key").isNotNull()
     )
     return cells.join(done, ["network", "cell_id"], "left_anti").select("network", "group_key", "cell_id")
+
+
+#: Days that a cell needs for one training window of 60 + 180 days before the 180 days held out.
+TRAINABLE_DAYS = 60 + 2 * 180
+
+
+def forecast_coverage(readings: DataFrame, sites: DataFrame, days: int = TRAINABLE_DAYS) -> DataFrame:
+    """Tells for every cell that is listed or reports whether it can be forecast and, if not, what stands in the way.
+
+    Returns ``network, cell_id, group_key, status, valid_days, missing_days, last_valid``. ``missing_days`` are those on
+    which the network reports and the cell has no valid reading. The status is the first that applies:
+    ``no_readings`` (no row that the ingest can use), ``incomplete`` (days are missing, so the cell isn't tracked),
+    ``no_group`` (no location group), ``short`` (fewer than ``days`` valid days) or ``ready``.
+    """
+    daily = reliable_checkpoint(daily_cell_values(accepted_rows(readings)))
+    network_days = daily.groupBy("network").agg(F.countDistinct("ds").alias("_days"))
+    reported = daily.groupBy("network", "cell_id").agg(
+        F.sum("has_valid").alias("valid_days"), F.max(F.when(F.col("has_valid") == 1, F.col("ds"))).alias("last_valid")
+    )
+    seen = readings.select(network_from_path("file_name").alias("network"), clean_cell_id("cgi").alias("cell_id"))
+    known = seen.union(sites.select("network", clean_cell_id("cgi"))).dropna().distinct()
+    found = with_group_key(known, sites).join(reported, ["network", "cell_id"], "left").join(network_days, "network", "left")
+    valid = F.coalesce("valid_days", F.lit(0))
+    missing = F.coalesce("_days", F.lit(0)) - valid
+    status = (
+        F.when(F.col("valid_days").isNull(), "no_readings")
+        .when(missing > 0, "incomplete")
+        .when(F.col("group_key").isNull(), "no_group")
+        .when(valid < days, "short")
+        .otherwise("ready")
+    )
+    return found.select(
+        "network", "cell_id", "group_key", status.alias("status"), valid.alias("valid_days"), missing.alias("missing_days"), "last_valid"
+    )

@@ -117,6 +117,10 @@ def pending_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells.pending_cells(traffic(spark, root), sites(spark, root), done)
 
 
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return cells.forecast_coverage(read_table(spark, root, CELL_READINGS), sites(spark, root))
+
+
 def encode_cell_attributes(spark: SparkSession, root: str) -> DataFrame:
     return cells.encode_cell_attributes(sites(spark, root))
 
