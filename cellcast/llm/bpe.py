@@ -28,7 +28,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 #: Distinct words whose ids a worker remembers; the store starts anew beyond it.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 
 #: Tree leaves worked on at once.
 LEAVES_AT_ONCE = 1 << 16
@@ -305,7 +305,7 @@ class ByteBpe:
         counts = self.counts[place]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[place] - ends[:-1], counts) + np.arange(ends[-1])]
-        if not np.array_equal(self.bytes_of(ids), data):
+        if not self.stand_for(ids, data):
             # Two different words have one hash: encode every word by itself.
             words = [data[a : a + size].tobytes() for a, size in zip(first.tolist(), sizes.tolist(), strict=True)]
             known = {words[k]: [int(hashes[k])] for k in whole.tolist()}
@@ -317,6 +317,16 @@ class ByteBpe:
         widths = np.cumsum(self.byte_counts[ids])
         return ids, ends[np.searchsorted(first, cuts)], np.concatenate([[0], widths[:-1]])
 
+    def stand_for(self, ids: np.ndarray, data: np.ndarray, step: int = 1 << 15) -> bool:
+        """Whether a run of ids stands for these bytes, compared a part at a time to save memory."""
+        at = 0
+        for first in range(0, len(ids), step):
+            part = self.bytes_of(ids[first : first + step])
+            if not np.array_equal(part, data[at : at + len(part)]):
+                return False
+            at += len(part)
+        return at == len(data)
+
     def bytes_of(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that a run of ids stands for."""
         counts = self.byte_counts[ids]
@@ -359,7 +369,7 @@ def encode_texts(df: DataFrame, text_col: str = "text", ids_col: str = "ids", to
     path = tokenizer or default_tokenizer()
 
     def encode(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for first, end, data, cuts in pieces(batch[text_col], 1 << 20):
+        for first, end, data, cuts in pieces(batch[text_col], 1 << 19):
             ids, bounds, _ = loaded(path).encode(data, cuts)
             yield first, end, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
 
