@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +17,11 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>""", re.DOTALL
 )
-_HIDDEN_STYLE = re.compile(r"""style\s*=\s*(["'])[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
-_HIDDEN_FLAG = re.compile(r"\shidden(?=[\s=/]|$)", re.IGNORECASE)
-_VALUES = re.compile(r""""[^"]*"|'[^']*'""")
-_COLSPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+_MAY_HIDE = re.compile("hidden|display|visibility", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+_INTEGER = re.compile(r"\s*(-?\d{1,9})")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their end tag.
@@ -44,13 +48,23 @@ _ENDS = {
     "thead": ({"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
-#: Cells wider than this aren't padded, so that one long cell doesn't widen its whole column.
+#: Columns aren't widened beyond this for a longer line, which then ends its line of the table.
 _WIDEST = 60
+#: Most columns and rows that a cell can cover.
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534
 
 
-def _hides(attributes: str) -> bool:
-    """Whether a start tag's attributes hide its element."""
-    return _HIDDEN_STYLE.search(attributes) is not None or _HIDDEN_FLAG.search(_VALUES.sub('""', attributes)) is not None
+def _attributes(raw: str) -> dict[str, str]:
+    """Attributes of a start tag; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for match in _ATTRIBUTE.finditer(raw):
+        found.setdefault(match[1].lower(), match[2] or match[3] or match[4] or "")
+    return found
+
+
+def _number(attributes: dict[str, str], name: str, default: int) -> int:
+    found = _INTEGER.match(attributes.get(name, ""))
+    return int(found[1]) if found else default
 
 
 class _Flow:
@@ -82,25 +96,70 @@ class _Flow:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[tuple[str, int]]]) -> str:
-    """Rows of cells (text and columns covered) with each column at one offset."""
-    widths: dict[int, int] = {}
+class _Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int  # 0: all that follow in its part of the table
+
+
+def _placed(rows: list[list[_Cell] | None]) -> list[list[tuple[int, _Cell]]]:
+    """Rows with the first column of each cell, beside those that cells above still cover. None starts a part of the table."""
+    placed = []
+    covered: dict[int, int] = {}  # rows still covered, by column
     for row in rows:
-        at = 0
-        for text, span in row:
-            if span == 1:
-                widths[at] = max([widths.get(at, 0), *(len(x) for x in text.split("\n") if len(x) <= _WIDEST)])
-            at += span
+        if row is None:
+            covered = {}
+            continue
+        at, cells, below = 0, [], {k: n - 1 for k, n in covered.items() if n > 1}
+        for cell in row:
+            while at in covered:
+                at += 1
+            cells.append((at, cell))
+            if cell.rows != 1:
+                below |= dict.fromkeys(range(at, at + cell.columns), (cell.rows or _MOST_ROWS) - 1)
+            at += cell.columns
+        placed.append(cells)
+        covered = below
+    return placed
+
+
+def _aligned(rows: list[list[_Cell] | None]) -> str:
+    """Text of a table with each column at one offset.
+
+    Where a cell is wider than its columns, the row's next cells go on below it.
+    """
+    placed = _placed(rows)
+    widths: dict[int, int] = {}
+
+    def widest(cell: _Cell) -> int:
+        return max((len(x) for x in cell.lines if len(x) <= _WIDEST), default=0)
+
+    for at, cell in (c for row in placed for c in row if c[1].columns == 1):
+        widths[at] = max(widths.get(at, 0), widest(cell))
+    single = sorted(widths)
+    for at, cell in (c for row in placed for c in row if c[1].columns > 1):
+        within = single[bisect_left(single, at) : bisect_left(single, at + cell.columns)] or [at]
+        missing = widest(cell) - sum(widths.get(k, 0) + 2 for k in within) + 2
+        widths[within[-1]] = widths.get(within[-1], 0) + max(0, missing)
+    known = sorted(widths)
+    offsets = [0, *accumulate(widths[k] + 2 for k in known)]
+
     lines = []
-    for row in rows:
-        cells, at = [], 0
-        for text, span in row:
-            cells.append((text.split("\n"), sum(widths.get(k, 0) + 2 for k in range(at, at + span)) - 2))
-            at += span
-        for k in range(max((len(c) for c, _ in cells), default=0)):
-            line = "  ".join((c[k] if k < len(c) else "").ljust(width) for c, width in cells).rstrip()
-            if line:
-                lines.append(line)
+    for row in placed:
+        beside: list[list[tuple[int, list[str]]]] = [[]]
+        for at, cell in row:
+            start, end = (offsets[bisect_left(known, k)] for k in (at, at + cell.columns))
+            beside[-1].append((start, cell.lines))
+            if max(map(len, cell.lines)) > end - start - 2:
+                beside.append([])
+        for cells in beside:
+            for k in range(max((len(c) for _, c in cells), default=0)):
+                line = ""
+                for start, c in cells:
+                    if k < len(c) and c[k]:
+                        line = line.ljust(start) + c[k]
+                if line.strip():
+                    lines.append(line.rstrip())
     return "\n".join(lines)
 
 
@@ -108,12 +167,13 @@ class _Page:
     """Open elements of a page, and the text they have given so far."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # name, and whether it hides its content
+        self.open: list[tuple[str, bool, bool]] = []  # name, whether it hides all content, and visibility around it
         self.count: Counter[str] = Counter()  # open elements by name
         self.hidden = 0
+        self.visible = True  # what is inside an invisible element can be made visible again
         self.flows = [_Flow()]
-        self.tables: list[list[list[tuple[str, int]]]] = []
-        self.spans: list[int] = []
+        self.tables: list[list[list[_Cell] | None]] = []
+        self.spans: list[tuple[int, int]] = []  # columns and rows of open cells
         self.lists: list[int | None] = []  # next number, or None for plain lists
         self.verbatim = 0
 
@@ -131,7 +191,7 @@ class _Page:
             self.close(k + 1)
             self.start("tr", "")
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, raw: str) -> None:
         if name not in _IN_HEAD:
             self.end_head()
         if name in _BLOCKS and self.count["p"]:
@@ -139,7 +199,7 @@ class _Page:
         if name in _ENDS:
             ended, within = _ENDS[name]
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in within:
+                if self.open[k][0] in within or not any(self.count[x] for x in ended):
                     break
                 if self.open[k][0] in ended:
                     self.close(k)
@@ -151,14 +211,22 @@ class _Page:
             self.flows[-1].space(2 if name in _SPACED and len(self.lists) == 0 else 1)
         if name in _VOID:
             return
-        hides = name in _INVISIBLE or (bool(attributes) and _hides(attributes))
-        self.open.append((name, hides))
+        hides, around = name in _INVISIBLE, self.visible
+        attributes = _attributes(raw) if name in ("ol", "li", "td", "th") or _MAY_HIDE.search(raw) else {}
+        if attributes:
+            style = attributes.get("style", "")
+            hides |= "hidden" in attributes or _NOT_DISPLAYED.search(style) is not None
+            if found := _VISIBILITY.search(style):
+                self.visible = found[1].lower() == "visible"
+        self.open.append((name, hides, around))
         self.count[name] += 1
         self.hidden += hides
         if name in ("ul", "ol"):
-            self.lists.append(1 if name == "ol" else None)
+            self.lists.append(_number(attributes, "start", 1) if name == "ol" else None)
         elif name == "li":
             number = self.lists[-1] if self.lists else None
+            if number is not None:
+                number = _number(attributes, "value", number)
             self.flows[-1].lead = "  " * (len(self.lists) - 1) + ("- " if number is None else f"{number}. ")
             if number is not None:
                 self.lists[-1] = number + 1
@@ -166,11 +234,13 @@ class _Page:
             self.verbatim += 1
         elif name == "table":
             self.tables.append([])
+        elif name in ("thead", "tbody", "tfoot") and self.tables:
+            self.tables[-1].append(None)
         elif name == "tr" and self.tables:
             self.tables[-1].append([])
         elif name in ("td", "th") and self.tables:
-            found = _COLSPAN.search(attributes)
-            self.spans.append(max(1, int(found[1])) if found else 1)
+            columns, rows = _number(attributes, "colspan", 1), _number(attributes, "rowspan", 1)
+            self.spans.append((min(max(1, columns), _MOST_COLUMNS), min(max(0, rows), _MOST_ROWS)))
             self.flows.append(_Flow())
 
     def end(self, name: str) -> None:
@@ -184,14 +254,12 @@ class _Page:
     def close(self, upto: int) -> None:
         """Ends the open elements from one on."""
         while len(self.open) > upto:
-            name, hides = self.open.pop()
+            name, hides, around = self.open.pop()
             self.count[name] -= 1
             if name in ("td", "th") and self.spans and len(self.flows) > 1:
-                cell = self.flows.pop().text()
+                cell = _Cell(self.flows.pop().text().split("\n"), *self.spans.pop())
                 if not self.hidden:
-                    self.tables[-1][-1].append((cell, self.spans.pop()))
-                else:
-                    self.spans.pop()
+                    self.tables[-1][-1].append(cell)
             elif name == "table":
                 if text := _aligned(self.tables.pop()):
                     self.flows[-1].space(2)
@@ -201,13 +269,14 @@ class _Page:
             elif name == "pre":
                 self.verbatim -= 1
             self.hidden -= hides
+            self.visible = around
             if name in _BLOCKS:
                 self.flows[-1].space(2 if name in _SPACED and len(self.lists) == 0 else 1)
 
     def text(self, raw: str) -> None:
         if self.hidden and raw.strip():
             self.end_head()
-        if raw and not self.hidden:
+        if raw and self.visible and not self.hidden:
             self.flows[-1].write(unescape(raw), exact=self.verbatim > 0 and bool(raw.strip()))
 
 
@@ -215,7 +284,7 @@ def visible_text(html: str) -> str:
     """Text of a page without markup, hidden elements and comments.
 
     Blocks stand on lines of their own, paragraphs and headings with an empty line between, list items
-    behind a mark, table cells in columns. Missing end tags are implied; markup that is cut off is text.
+    behind a mark or their number, table cells in columns. Missing end tags are implied; markup that is cut off is text.
     """
     page, at = _Page(), 0
     while found := _MARKUP.search(html, at):
