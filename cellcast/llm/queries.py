@@ -73,10 +73,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's URL."""
-    pages = _read(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+def page_verdicts(pages: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL, by ``URL_RULES`` and a list of blocked URLs."""
+    return judge_urls(pages.select("page_id", "url"), rule_table(pages.sparkSession, URL_RULES), blocked).drop("url")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
