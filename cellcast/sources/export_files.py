@@ -29,7 +29,7 @@ _COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 def folder_lines(rows: DataFrame) -> DataFrame:
     """``file_name, heading, line`` from the lines of gzip-compressed GBK files, read as text.
 
-    ``rows`` comes from ``read.text`` or ``readStream.text``. Lines pass through one by one, so a large file needs no more
+    ``rows`` comes from ``read.text`` or ``readStream.text``. ``heading`` is split into its fields. Lines pass through one by one, so a large file needs no more
     memory than a small one. ``file_name`` starts at the last two folders of the path. Bytes that aren't GBK
     become U+FFFD.
     """
@@ -49,7 +49,8 @@ def folder_lines(rows: DataFrame) -> DataFrame:
 
     name = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -3, 3), "/")
     named = rows.select(name.alias("file_name"), F.col("value").cast("binary").alias("line"))
-    return named.mapInArrow(decoded, "file_name string, heading string, line string")
+    lines = named.mapInArrow(decoded, "file_name string, heading string, line string")
+    return lines.withColumn("heading", split_fields(F.col("heading")))
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +60,17 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def body_lines(files: DataFrame) -> DataFrame:
-    """``file_name, heading, line`` from the whole text of each file (``file_name, body``)."""
+    """``file_name, heading, line`` from the whole text of each file (``file_name, body``), as in ``folder_lines``.
+
+    Files are dealt out first, as one task may read them all. The heading is taken before the lines become rows, so
+    a text is split once and not again for each of its lines.
+    """
+    dealt = files.select("file_name", "body").repartition("file_name")
+    heading = split_fields(F.element_at(F.split("body", "\r?\n", 2), 1))
     lines = F.split("body", "\r?\n")
-    return files.select("file_name", F.element_at(lines, 1).alias("heading"), F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
+    return dealt.select("file_name", "body", heading.alias("heading")).select(
+        "file_name", "heading", F.explode(F.slice(lines, 2, F.size(lines))).alias("line")
+    )
 
 
 def split_fields(line: Column) -> Column:
@@ -72,11 +81,12 @@ def split_fields(line: Column) -> Column:
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.split(line, _COMMA, -1), plain)
+    # Most lines have no quotes, and a plain comma is found many times faster.
+    return F.when(line.contains('"'), F.transform(F.split(line, _COMMA, -1), plain)).otherwise(F.split(line, ",", -1))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.where("line != ''").withColumns({"heading": split_fields(F.col("heading")), "fields": split_fields(F.col("line"))})
+    return lines.where("line != ''").withColumn("fields", split_fields(F.col("line")))
 
 
 def export_readings(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,15 @@ def test_only_new_days_of_known_cells_are_added(spark, scratch):
     assert snapshots.stored_folders(spark, scratch, "traffic") == before
 
 
+def test_a_file_of_many_lines_is_split_once(spark):
+    name, body = file(3, *[line(f"cell {n}", 3, n) for n in range(20_000)], '"a,""b""",x,1,2', "")
+    started = time.monotonic()
+    rows = readings(spark, [(name, body.replace("\n", "\r\n"))]).collect()
+    assert time.monotonic() - started < 60  # splitting the text again for each line takes minutes
+    assert [r.cgi for r in rows] == [*(f"cell {n}" for n in range(20_000)), 'a,"b"']
+    assert sum(r.downlink for r in rows) == sum(range(20_000)) + 1 and {r.layout for r in rows} == {"counter"}
+
+
 def test_a_load_that_stopped_adds_nothing(spark, scratch, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
 
