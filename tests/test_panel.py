@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 from compare import assert_same
 
+from cellcast.operators import windows as win
 from cellcast.plans import panel as plans
 from cellcast.plans import panel_sql as sql
 
@@ -50,6 +53,19 @@ def test_matches_sql_on_odd_rows(spark, odd, name, statement):
     assert_same(getattr(plans, name)(spark, odd), odd, statement)
 
 
+def test_windows_are_cut_from_a_series_that_is_laid_out_once(spark):
+    rows = [("a", "g", dt.date(2021, 1, d), float(d) if d != 2 else None, d % 2) for d in range(1, 8)]
+    days = spark.createDataFrame(rows, "cell_id string, group_key string, ds date, traffic double, odd int")
+    found = win.training_windows(days, 2, 3, past_columns=("odd", "traffic"), future_columns=("odd",))
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()  # frames would gather all days again for each row
+    got = [(r.window_index, r.origin.day, r.past, r.target, r.future) for r in found.orderBy("window_index").collect()]
+    assert got == [
+        (0, 2, [1.0, 1.0, 0.0, None], [3.0, 4.0, 5.0], [1, 0, 1]),
+        (1, 3, [0.0, None, 1.0, 3.0], [4.0, 5.0, 6.0], [0, 1, 0]),
+        (2, 4, [1.0, 3.0, 0.0, 4.0], [5.0, 6.0, 7.0], [1, 0, 1]),
+    ]
+
+
 def test_window_table_is_partitioned_by_group(spark, sf001, scratch):
     import os
 
