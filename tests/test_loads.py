@@ -71,6 +71,19 @@ def test_a_file_of_many_lines_is_split_once(spark):
     assert sum(r.downlink for r in rows) == sum(range(20_000)) + 1 and {r.layout for r in rows} == {"counter"}
 
 
+def long_file():
+    """20,000 readings of one cell on the third of July."""
+    return file(3, *[line("a", 3, n) for n in range(20_000)])
+
+
+def test_a_long_file_is_appended_soon(spark, scratch):
+    start(spark, scratch)
+    started = time.monotonic()
+    assert daily_table.append_exports(readings(spark, [long_file()]), scratch) == 1
+    assert time.monotonic() - started < 60
+    assert added(daily_table.read(spark, scratch)) == {("4G", "a", 3, 19_999.0)}
+
+
 def test_a_load_that_stopped_adds_nothing(spark, scratch, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
 
