@@ -148,6 +148,15 @@ def test_cell_list_is_narrowed(spark, scratch):
     assert refresh(file(4)) == fifth  # a file without lines
 
 
+def test_a_cell_list_is_narrowed_by_a_long_file_soon(spark, scratch):
+    raw = [("exports4g/202206/2022-0601_r00.csv.gz", c, 1.0) for c in ("a", "b")]
+    spark.createDataFrame(raw, "file_name string, cgi string, downlink double").write.parquet(f"{scratch}/cell_readings.parquet")
+    spark.createDataFrame([long_file()], "file_name string, body string").write.parquet(f"{scratch}/export_files.parquet")
+    started = time.monotonic()
+    assert [tuple(r) for r in loads.refresh_cell_list(spark, scratch, f"{scratch}/store").collect()] == [("4G", "a")]
+    assert time.monotonic() - started < 60
+
+
 def test_jobs_on_whole_tables(spark, sf001, scratch):
     table = loads.append_new_exports(spark, sf001, f"{scratch}/a")
     rows = sorted(map(tuple, table.collect()))
