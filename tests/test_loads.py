@@ -123,6 +123,16 @@ def test_stream_of_gzip_files_equals_one_load(spark, scratch, tmp_path):
     assert [tuple(r) for r in export_stream.overlong(spark, scratch).collect()] == [(FILES[1][0], "a,Jul  3 2022,9,9,9")]
 
 
+def test_a_stream_reads_a_long_file_soon(spark, scratch):
+    start(spark, scratch)
+    landed = spark.createDataFrame([long_file()], "file_name string, body string").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    landed.write.parquet(f"{scratch}/export_files.parquet")
+    started = time.monotonic()
+    assert export_stream.run(spark, export_stream.landed_bodies(spark, f"{scratch}/export_files.parquet"), scratch) == 1
+    assert time.monotonic() - started < 60
+    assert added(export_stream.current(spark, scratch)) == {("4G", "a", 3, 19_999.0)}
+
+
 def test_loads_are_merged_without_changing_rows(spark, scratch):
     start(spark, scratch)
     for files in (FILES[2:3], FILES[3:]):
