@@ -22,6 +22,9 @@ HEADINGS = {
 NUMBERS = ("downlink", "uplink", "users")
 COUNTER_HEADING = "PDCP_UpOctDl"
 
+#: Tasks that landed files are dealt out to, for each core.
+TASKS_PER_CORE = 4
+
 #: A comma outside of double quotes.
 _COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -62,10 +65,12 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 def body_lines(files: DataFrame) -> DataFrame:
     """``file_name, heading, line`` from the whole text of each file (``file_name, body``), as in ``folder_lines``.
 
-    Files are dealt out first, as one task may read them all. The heading is taken before the lines become rows, so
-    a text is split once and not again for each of its lines.
+    Files are dealt out first, as one task may read them all; without a number of tasks, Spark would put small
+    compressed files together again. The heading is taken before the lines become rows, so a text is split once and
+    not again for each of its lines.
     """
-    dealt = files.select("file_name", "body").repartition("file_name")
+    tasks = TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.select("file_name", "body").repartition(tasks)
     heading = split_fields(F.element_at(F.split("body", "\r?\n", 2), 1))
     lines = F.split("body", "\r?\n")
     return dealt.select("file_name", "body", heading.alias("heading")).select(
@@ -86,7 +91,8 @@ def split_fields(line: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.where("line != ''").withColumn("fields", split_fields(F.col("line")))
+    """Adds ``fields``. Conditions on values aren't moved below ``explode``, so they don't split a line again."""
+    return lines.where("line != ''").select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
 
 
 def export_readings(lines: DataFrame) -> DataFrame:
@@ -94,13 +100,14 @@ def export_readings(lines: DataFrame) -> DataFrame:
 
     Repeated lines stay. Missing and empty fields are null, as are numbers that can't be read. Lines
     with more fields than the heading are left out; ``overlong_lines`` reports them.
+
+    The values come from ``inline``, so that conditions on them read a column. Moved down to the line, they would
+    repeat these expressions so often that the JVM no longer compiles the code and a file takes many times longer.
     """
 
     def value(name: str) -> Column:
-        places = [F.array_position("heading", h) for h in HEADINGS[name]]
-        at = F.coalesce(*[F.when(p > 0, p) for p in places]).cast("int")
-        field = F.try_element_at("fields", at)
-        field = F.when(field != "", field)
+        places = [F.nullif(F.array_position("heading", h), F.lit(0)) for h in HEADINGS[name]]
+        field = F.nullif(F.try_element_at("fields", F.coalesce(*places).cast("int")), F.lit(""))
         return (field.try_cast("double") if name in NUMBERS else field).alias(name)
 
     return _with_fields(lines).where("size(fields) <= size(heading)").select(
@@ -108,7 +115,7 @@ def export_readings(lines: DataFrame) -> DataFrame:
         network_from_path("file_name").alias("network"),
         export_file_date("file_name").alias("export_date"),
         F.when(F.array_contains("heading", COUNTER_HEADING), "counter").otherwise("named").alias("layout"),
-        *map(value, HEADINGS),
+        F.inline(F.array(F.struct(*map(value, HEADINGS)))),
     )
 
 

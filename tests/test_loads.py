@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cellcast.operators import ingest
 from cellcast.plans import loads, panel
 from cellcast.sources import daily_table, snapshots
 from cellcast.sources.export_files import body_lines, export_readings
@@ -133,6 +134,22 @@ def test_a_stream_reads_a_long_file_soon(spark, scratch):
     assert added(export_stream.current(spark, scratch)) == {("4G", "a", 3, 19_999.0)}
 
 
+def times_split(rows):
+    """How often the plan splits a line at plain commas."""
+    return rows._jdf.queryExecution().optimizedPlan().toString().count("split(line") // 2  # one for lines with quotes
+
+
+def test_appending_splits_each_line_once(spark):
+    days = spark.createDataFrame([("4G", JULY[0])], "network string, ds date")
+    cells = spark.createDataFrame([("4G", "a")], "network string, cell_id string")
+    assert times_split(ingest.export_day_values(readings(spark, FILES), days, cells)) == 1
+
+
+def test_small_files_are_dealt_out_over_the_tasks(spark):
+    files = spark.createDataFrame([file(3, line("a", 3, n), shard=f"r{n}") for n in range(64)], "file_name string, body string").coalesce(1)
+    assert body_lines(files).select(F.spark_partition_id().alias("task")).distinct().count() > 8
+
+
 def test_loads_are_merged_without_changing_rows(spark, scratch):
     start(spark, scratch)
     for files in (FILES[2:3], FILES[3:]):
