@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.llm.wordhash import BYTE_VALUES, pieces, run_hashes
+from cellcast.llm.workers import returning_memory
 
 #: Kinds of characters that a text is cut by.
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -350,6 +351,7 @@ def _with_column(df: DataFrame, out_col: str, kind: str, function) -> DataFrame:
     schema = df.drop(out_col).select("*", F.lit(None).cast(kind).alias(out_col)).schema
     names = schema.names
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, made in function(batch):

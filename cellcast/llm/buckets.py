@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.llm.workers import returning_memory
+
 #: Nodes of one bucket that stand in one block.
 BLOCK = 512
 
@@ -65,6 +67,7 @@ def linked_nodes(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray], Iter
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["node", "links", "label"])
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:

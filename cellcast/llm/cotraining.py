@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.llm.wordhash import pieces, word_hashes
+from cellcast.llm.workers import returning_memory
 from cellcast.session import reliable_checkpoint
 
 #: Labelled documents that the models are fitted on, at most.
@@ -168,6 +169,7 @@ def _telling_words(rows: DataFrame) -> list[int]:
     if len(sizes) < 2:
         return []
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good, row = batch["good"].to_numpy(), 0
@@ -203,6 +205,7 @@ def _sure_documents(seen: DataFrame, model: QualityModel) -> pa.Table:
     """
     names = seen.columns
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for teacher, label in enumerate(model.sure(batch) if len(batch) else ()):
@@ -239,6 +242,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) ->
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0  # for calibration
     model = QualityModel(_telling_words(known.where(F.col("good").isNotNull() & ~held).select("good", "text")), *(_frequent(docs, c) for c in ("lang", "source")))
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = model.describe(batch)
@@ -282,6 +286,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     names = rows.columns
     schema = rows.select("*", F.lit(0.0).alias("quality_score"), F.lit(True).alias("kept")).schema
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = model.score(batch) if len(batch) else np.zeros(0)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.llm.workers import returning_memory
+
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
 
@@ -145,6 +147,7 @@ def benchmark_matches(
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
         known = [(r["item"], text) for r in rows if (text := normalized(r["text"]))]
 
+        @returning_memory
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = Finder(known, chars_per_edit) if known else None
             for batch in batches if finder else ():

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellcast.llm.buckets import comparison_groups, first_meeting, linked_nodes, pairs_to_compare
 from cellcast.llm.components import connected_components
 from cellcast.llm.wordhash import mix, pieces, shingle_hashes, word_hashes
+from cellcast.llm.workers import returning_memory
 from cellcast.session import reliable_checkpoint
 
 #: A pair of similarity 0.8 misses all bands with a probability of 3 in 100,000.
@@ -95,6 +96,7 @@ def text_links(
     )
     least = [(n, least_matches(n, threshold, tolerance)) for n in range(STEP, PRUNING_VALUES + 1, STEP)]
 
+    @returning_memory
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, starts in pieces(batch["text"]):
