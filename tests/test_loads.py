@@ -145,6 +145,12 @@ def test_appending_splits_each_line_once(spark):
     assert times_split(ingest.export_day_values(readings(spark, FILES), days, cells)) == 1
 
 
+def test_narrowing_splits_each_line_once(spark):
+    cells = spark.createDataFrame([("4G", "a")], "network string, cell_id string")
+    dates = spark.createDataFrame([("4G", JULY[2])], "network string, export_date date")
+    assert times_split(ingest.narrowed_cells(cells, dates, readings(spark, FILES))) == 1
+
+
 def test_small_files_are_dealt_out_over_the_tasks(spark):
     files = spark.createDataFrame([file(3, line("a", 3, n), shard=f"r{n}") for n in range(64)], "file_name string, body string").coalesce(1)
     assert body_lines(files).select(F.spark_partition_id().alias("task")).distinct().count() > 8
