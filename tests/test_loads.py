@@ -151,6 +151,13 @@ def test_narrowing_splits_each_line_once(spark):
     assert times_split(ingest.narrowed_cells(cells, dates, readings(spark, FILES))) == 1
 
 
+def test_a_batch_of_the_stream_splits_each_line_once(spark):
+    batch = spark.createDataFrame([(FILES[1][0], ["cgi"], "a")], "file_name string, heading array<string>, line string")
+    days = spark.createDataFrame([("4G", JULY[0])], "network string, ds date")
+    cells = spark.createDataFrame([("4G", "a")], "network string, cell_id string")
+    assert times_split(ingest.export_day_values(export_readings(batch), days, cells)) == 1
+
+
 def test_small_files_are_dealt_out_over_the_tasks(spark):
     files = spark.createDataFrame([file(3, line("a", 3, n), shard=f"r{n}") for n in range(64)], "file_name string, body string").coalesce(1)
     assert body_lines(files).select(F.spark_partition_id().alias("task")).distinct().count() > 8
